@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "rookery", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  driver_memory: str = "8g", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library is tuned for.
 
     AQE stays on so joins against small aggregates become broadcasts only after
@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", app: str = "rookery", shuffle_partit
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.python.worker.reuse", "true")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -88,3 +89,18 @@ def list_dirs(spark: SparkSession, root: str) -> list[str]:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_fs_path(path), exist_ok=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename a folder through Hadoop's FileSystem (atomic on HDFS and local disks)."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    parent = d.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    return bool(fs.rename(s, d))
