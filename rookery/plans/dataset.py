@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rookery import tables
 from rookery.operators import enrich, prepare
@@ -49,3 +50,79 @@ def baseline_majority(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_higher_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the higher-rated player wins among the newest 15% of games."""
     return prepare.baseline_higher_elo(split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-split rows with both sides' history columns (all intermediates kept)."""
+    from rookery.operators import history as hist
+    rows = split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    order = [c for c in rows.columns if c != "split"]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return hist.history(rows, order, chunks=max(8, 4 * parts))
+
+
+_ID_COLS = ["game_id", "white", "black", "target"]
+
+
+def points_earned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history(spark, data_dir).select(*_ID_COLS, "white_points", "black_points")
+
+
+def games_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history(spark, data_dir).select(*_ID_COLS, "white_games_prior", "black_games_prior")
+
+
+def previous_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history(spark, data_dir).select(*_ID_COLS, "white_prev_points", "black_prev_points")
+
+
+def cumulative_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history(spark, data_dir).select(*_ID_COLS, "white_cum_points", "black_cum_points")
+
+
+def smoothed_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history(spark, data_dir).select(*_ID_COLS, "white_smoothed_winrate", "black_smoothed_winrate")
+
+
+def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history(spark, data_dir).select(*_ID_COLS, "white_recent_form", "black_recent_form")
+
+
+def first_game_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history(spark, data_dir).select(*_ID_COLS, "white_is_first_game", "black_is_first_game")
+
+
+HISTORY_COLUMNS = ["white_games_prior", "black_games_prior", "white_smoothed_winrate", "black_smoothed_winrate",
+                   "white_recent_form", "black_recent_form", "white_is_first_game", "black_is_first_game"]
+
+
+def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled, time-split rows with both sides' leakage-free history features."""
+    from rookery.schemas import LABELLED_COLUMNS
+    return history(spark, data_dir).select(*LABELLED_COLUMNS, "split", *HISTORY_COLUMNS)
+
+
+def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rookery.operators import encode
+    rows = encode.with_row_features(labelled(spark, data_dir))
+    return rows.select("game_id", "abs_elo_diff", "avg_elo", "white_is_higher", "elo_exp_white", "has_increment",
+                       "est_total_time", "increment_reliance")
+
+
+def one_hot_align(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rookery.operators import encode
+    from rookery.schemas import CATEGORY_FLAGS
+    rows = split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = encode.category_vocabulary(rows.filter(F.col("split") == "train"))
+    return encode.one_hot(rows, vocab).select("game_id", "split", *CATEGORY_FLAGS)
+
+
+def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full model rows: history features, row features, dummies and the feature vector."""
+    from rookery.operators import encode
+    rows = history_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return encode.feature_matrix(rows)
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features(spark, data_dir).select("game_id", "split", "target", "features")
