@@ -126,3 +126,43 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return features(spark, data_dir).select("game_id", "split", "target", "features")
+
+
+def rating_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored by the rating formula, in the shape every metric job takes."""
+    from rookery.operators import metrics
+    return metrics.rating_scorer(split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def _metric(name):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        from rookery.operators import metrics
+        return getattr(metrics, name)(rating_scorer(spark, data_dir))
+    job.__name__ = name
+    job.__doc__ = f"The {name.replace('_', ' ')} metric over test games scored by the rating formula."
+    return job
+
+
+accuracy = _metric("accuracy")
+macro_f1 = _metric("macro_f1")
+log_loss = _metric("log_loss")
+confusion_matrix = _metric("confusion_matrix")
+draw_recall = _metric("draw_recall")
+brier_scores = _metric("brier_scores")
+
+
+def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rookery.operators import metrics
+    return metrics.balanced_weights(split(spark, data_dir))
+
+
+# Rows drawn for model explanation and the seed of the draw.
+EXPLAIN_ROWS = 10_000
+EXPLAIN_SEED = 42
+
+
+def explain_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of test rows with their feature vectors."""
+    from rookery.operators import metrics
+    test = feature_matrix(spark, data_dir).filter(F.col("split") == "test").select("game_id", "target", "features")
+    return metrics.hash_sample(test, EXPLAIN_ROWS, EXPLAIN_SEED, ["game_id", "target", "features"])
