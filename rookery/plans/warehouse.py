@@ -105,3 +105,45 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot.write_snapshot(even, root, "features_20210701_0900")
     snapshot.write_snapshot(even, root, "features_20210709_2359")
     return snapshot.latest_snapshot(spark, root)
+
+
+# Reference SQL (DuckDB dialect) over views staged_games and staged_moves, used by the tests.
+
+def _enriched_sql() -> str:
+    from rookery.plans.dataset import ENRICHED_SQL
+    return ENRICHED_SQL
+
+
+STAR_JOIN_SQL = f"""
+WITH e AS ({_enriched_sql()})
+SELECT game_id, white, black, eco, opening, white_elo, black_elo, elo_diff, result, game_category, total_moves
+FROM e
+"""
+
+OPENING_OUTCOMES_SQL = """
+SELECT eco, opening, count(*) AS games,
+       count(*) FILTER (WHERE result = '1-0') AS white_wins, count(*) FILTER (WHERE result = '0-1') AS black_wins,
+       count(*) FILTER (WHERE result = '1/2-1/2') AS draws,
+       count(*) FILTER (WHERE result NOT IN ('1-0', '0-1', '1/2-1/2')) AS unfinished,
+       (count(*) FILTER (WHERE result = '1-0') + 0.5 * count(*) FILTER (WHERE result = '1/2-1/2'))
+         / nullif(count(*) FILTER (WHERE result IN ('1-0', '0-1', '1/2-1/2')), 0) AS white_score
+FROM staged_games GROUP BY eco, opening
+"""
+
+CATEGORY_COUNTS_SQL = f"""
+WITH e AS ({_enriched_sql()})
+SELECT game_category, count(*) AS games FROM e GROUP BY game_category ORDER BY games DESC, game_category NULLS FIRST
+"""
+
+ELO_DIFF_HISTOGRAM_SQL = f"""
+WITH e AS ({_enriched_sql()}), v AS (SELECT CAST(elo_diff AS DOUBLE) AS v FROM e WHERE elo_diff IS NOT NULL),
+s AS (SELECT min(v) AS m, max(v) AS mx FROM v),
+b AS (SELECT CAST(i AS INTEGER) AS bin,
+             CASE WHEN mx = m THEN m - 0.5 + i / 50.0 ELSE m + i * (mx - m) / 50.0 END AS lower,
+             CASE WHEN mx = m THEN m - 0.5 + (i + 1) / 50.0 ELSE m + (i + 1) * (mx - m) / 50.0 END AS upper
+      FROM s, range(50) r(i) WHERE m IS NOT NULL)
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM v WHERE v.v >= b.lower AND (v.v < b.upper OR (b.bin = 49 AND v.v <= b.upper)))
+         AS games
+FROM b
+"""
