@@ -41,7 +41,9 @@ NUM_CLASS = 3
 HESS_EPS = 1e-16
 SPLIT_EPS = 1e-6
 # Rounds between checkpointed margin refreshes.
-REFRESH_ROUNDS = 8
+REFRESH_ROUNDS = 16
+# Histogram cells per node block below which partial sums use a dense bincount.
+DENSE_CELLS = 1 << 22
 # Partial histograms collected directly at most; more are summed on executors first.
 DIRECT_REDUCE = 64
 # Training rows per partition of the cached state: each level pass is one task
@@ -383,10 +385,18 @@ def local_histograms(request: dict, bins, marg, y, w, rid) -> list[tuple[np.ndar
                 continue
             local = node[rows] - (n_nodes - 1)
             cell = ((local[:, None] * n_feat + feat_idx[None, :]) * n_bins + bins[rows]).ravel()
-            uniq, inv = np.unique(cell, return_inverse=True)
-            for stat, vals in ((0, g[rows, k]), (1, h[rows, k])):
-                sums = np.bincount(inv, weights=np.repeat(vals, n_feat), minlength=uniq.size)
-                idx_parts.append(uniq + (k * 2 + stat) * n_nodes * n_feat * n_bins)
+            block = n_nodes * n_feat * n_bins
+            if block <= DENSE_CELLS:
+                hs = np.bincount(cell, weights=np.repeat(h[rows, k], n_feat), minlength=block)
+                uniq = np.flatnonzero(hs)
+                gs = np.bincount(cell, weights=np.repeat(g[rows, k], n_feat), minlength=block)[uniq]
+                hs = hs[uniq]
+            else:
+                uniq, inv = np.unique(cell, return_inverse=True)
+                gs = np.bincount(inv, weights=np.repeat(g[rows, k], n_feat), minlength=uniq.size)
+                hs = np.bincount(inv, weights=np.repeat(h[rows, k], n_feat), minlength=uniq.size)
+            for stat, sums in ((0, gs), (1, hs)):
+                idx_parts.append(uniq + (k * 2 + stat) * block)
                 val_parts.append(sums)
         out.append((np.concatenate(idx_parts) if idx_parts else np.zeros(0, np.int64),
                     np.concatenate(val_parts) if val_parts else np.zeros(0)))
@@ -641,6 +651,36 @@ def fit_many(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], fe
     return trainer.models
 
 
+def fit_concurrent(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], streams: int | None = None,
+                   **kw) -> list[BoostedModel]:
+    """Train many models as several concurrent ``fit_many`` streams.
+
+    Each stream is a driver thread whose Spark jobs run alongside the others',
+    so a search's models do not wait on each other's level passes.  Models are
+    assigned to streams by estimated cost (rounds times depth), longest first.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if not specs:
+        return []
+    spark = df.sparkSession
+    streams = streams or max(1, min(len(specs), spark.sparkContext.defaultParallelism))
+    order = sorted(range(len(specs)), key=lambda i: -specs[i].params.n_estimators * specs[i].params.max_depth)
+    loads = [0] * streams
+    groups: list[list[int]] = [[] for _ in range(streams)]
+    for i in order:
+        g = loads.index(min(loads))
+        groups[g].append(i)
+        loads[g] += specs[i].params.n_estimators * specs[i].params.max_depth
+    groups = [g for g in groups if g]
+    out: list[BoostedModel | None] = [None] * len(specs)
+    with ThreadPoolExecutor(max_workers=len(groups)) as pool:
+        futures = [(g, pool.submit(fit_many, df, [specs[i] for i in g], feature_names, **kw)) for g in groups]
+        for g, fut in futures:
+            for i, m in zip(g, fut.result()):
+                out[i] = m
+    return out
+
+
 def fit(df: DataFrame, params: BoostParams, feature_names: list[str], **kw) -> BoostedModel:
     return fit_many(df, [TrainSpec(params)], feature_names, **kw)[0]
 

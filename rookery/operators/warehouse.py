@@ -106,3 +106,44 @@ def check_foreign_keys(fact: DataFrame, players: DataFrame, openings: DataFrame)
         parts.append(missing.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("violations"))
                      .select(F.lit(col).alias("fact_column"), F.lit(dim).alias("dimension"), "violations"))
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("violations") == 0)
+
+
+# Load order: dimensions before the fact that references them.
+LOAD_ORDER = ["dim_player", "dim_opening", "fact_game"]
+PRIMARY_KEYS = {"dim_player": "player_id", "dim_opening": "opening_id", "fact_game": "game_id"}
+REFERENCES = {"fact_game": ["dim_player", "dim_opening"]}
+BATCH_ROWS = 10_000
+
+
+def load_warehouse(tables: dict[str, DataFrame], url: str, properties: dict[str, str]) -> DataFrame:
+    """Append the star tables to existing warehouse tables over JDBC, refusing tables that break its rules.
+
+    Per table, in load order: 'rejected' when a rule or foreign-key check fails
+    or a key is already in the target table; 'skipped' when a dimension it
+    references was not loaded; otherwise 'loaded', written in batches of
+    10,000 rows.  Nothing is written for a rejected or skipped table.
+    Raises when no password is supplied.
+    """
+    if not properties.get("password"):
+        raise ValueError("a database password is required")
+    spark = next(iter(tables.values())).sparkSession
+    rules = check_constraints(tables).collect()
+    failed_rules = {r.table_name for r in rules if not r.passed}
+    fk_failed = any(not r.passed for r in check_foreign_keys(tables["fact_game"], tables["dim_player"],
+                                                             tables["dim_opening"]).collect())
+    status, out = {}, []
+    for name in LOAD_ORDER:
+        df = tables[name]
+        rows = df.count()
+        key = PRIMARY_KEYS[name]
+        existing = spark.read.jdbc(url, f"(SELECT {key} FROM {name}) k", properties=properties)
+        clash = df.select(key).join(existing, key, "left_semi").limit(1).count() > 0
+        if name in failed_rules or (name == "fact_game" and fk_failed) or clash:
+            status[name] = "rejected"
+        elif any(status.get(d) != "loaded" for d in REFERENCES.get(name, [])):
+            status[name] = "skipped"
+        else:
+            df.write.option("batchsize", BATCH_ROWS).jdbc(url, name, mode="append", properties=properties)
+            status[name] = "loaded"
+        out.append((name, rows, status[name], rows if status[name] == "loaded" else 0))
+    return spark.createDataFrame(out, "table_name string, rows bigint, status string, rows_written bigint")

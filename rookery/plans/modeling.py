@@ -65,16 +65,21 @@ def _key(data_dir: str, spec: bst.TrainSpec, scope: str) -> tuple:
 
 
 def train(spark: SparkSession, data_dir: str, specs: list[bst.TrainSpec], rows: DataFrame | None = None,
-          scope: str = "train") -> list[bst.BoostedModel]:
-    """Fit (or reuse) one model per spec on the ``scope`` rows of ``model_rows``."""
+          scope: str = "train", concurrent: bool = False) -> list[bst.BoostedModel]:
+    """Fit (or reuse) one model per spec on the ``scope`` rows of ``model_rows``.
+
+    ``concurrent`` trains the missing models as parallel streams of jobs
+    instead of one shared stream (for many independent models).
+    """
     keys = [_key(data_dir, s, scope) for s in specs]
     missing = [i for i, k in enumerate(keys) if k not in _MODELS]
     if missing:
         rows = rows if rows is not None else model_rows(spark, data_dir)
         fit_rows = rows.filter(F.col("split") == scope)
         vocab = encode.category_vocabulary(rows.filter(F.col("split") == "train"))
-        models = bst.fit_many(fit_rows, [specs[i] for i in missing], FEATURES, weight_col="weight",
-                              id_cols=["game_id", "features", "target"], vocabulary=vocab)
+        fitter = bst.fit_concurrent if concurrent else bst.fit_many
+        models = fitter(fit_rows, [specs[i] for i in missing], FEATURES, weight_col="weight",
+                        id_cols=["game_id", "features", "target"], vocabulary=vocab)
         for i, m in zip(missing, models):
             _MODELS[keys[i]] = m
     return [_MODELS[k] for k in keys]
@@ -158,7 +163,7 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     draws = search_space()
     eng = feature_indices("engineered")
     specs = [bst.TrainSpec(QUICK.with_(**d), eng) for d in draws]
-    models = train(spark, data_dir, specs, rows, scope="fit")
+    models = train(spark, data_dir, specs, rows, scope="fit", concurrent=True)
     valid = rows.filter(F.col("split") == "valid")
     losses = []
     for t, model in enumerate(models):
