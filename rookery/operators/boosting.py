@@ -26,6 +26,8 @@ subsampling and column sampling follow the usual boosted-tree definitions.
 from __future__ import annotations
 
 import json
+import threading
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
@@ -602,6 +604,31 @@ STATE_SCHEMA = T.StructType([T.StructField("rid", T.LongType()), T.StructField("
                              T.StructField("margin", T.ArrayType(T.DoubleType()))])
 
 
+_AQE_LOCK = threading.Lock()
+_AQE_USERS = {"n": 0, "saved": None}
+
+
+@contextmanager
+def _single_stage_passes(spark: SparkSession):
+    """Turn adaptive execution off while training, restoring it after the last concurrent fit.
+
+    Level passes are single-stage jobs with nothing for AQE to re-plan, and its
+    planning is a noticeable share of their fixed cost.
+    """
+    with _AQE_LOCK:
+        if _AQE_USERS["n"] == 0:
+            _AQE_USERS["saved"] = spark.conf.get("spark.sql.adaptive.enabled", "true")
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
+        _AQE_USERS["n"] += 1
+    try:
+        yield
+    finally:
+        with _AQE_LOCK:
+            _AQE_USERS["n"] -= 1
+            if _AQE_USERS["n"] == 0:
+                spark.conf.set("spark.sql.adaptive.enabled", _AQE_USERS["saved"])
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Checkpoint to the shared checkpoint folder (cuts lineage, survives lost executors) and cache."""
     ck = df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -632,21 +659,22 @@ def fit_many(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], fe
     binned = _bin_rows(df, features_col, label_col, weight_col, id_cols or [], cuts, n_bins, n_marg, base)
     state = _materialize(binned.repartition(parts))
     trainer = Trainer(specs, cuts, n_bins, feature_names, vocabulary)
-    for rnd in range(trainer.rounds):
-        trainer.begin_round(rnd)
-        while True:
-            req = trainer.request()
-            if req is None:
-                break
-            trainer.apply(_reduce_level(state, req, n_feat, n_marg, len(specs)))
-        trainer.end_round()
-        if (rnd + 1) % REFRESH_ROUNDS == 0 and rnd + 1 < trainer.rounds:
-            pending = [job["pending"] for job in trainer.jobs]
-            fresh = _materialize(state.mapInArrow(_refresh_pass(pending, n_feat, n_bins, n_marg), STATE_SCHEMA))
-            state.unpersist()
-            state = fresh
-            for job in trainer.jobs:
-                job["pending"] = []
+    with _single_stage_passes(spark):
+        for rnd in range(trainer.rounds):
+            trainer.begin_round(rnd)
+            while True:
+                req = trainer.request()
+                if req is None:
+                    break
+                trainer.apply(_reduce_level(state, req, n_feat, n_marg, len(specs)))
+            trainer.end_round()
+            if (rnd + 1) % REFRESH_ROUNDS == 0 and rnd + 1 < trainer.rounds:
+                pending = [job["pending"] for job in trainer.jobs]
+                fresh = _materialize(state.mapInArrow(_refresh_pass(pending, n_feat, n_bins, n_marg), STATE_SCHEMA))
+                state.unpersist()
+                state = fresh
+                for job in trainer.jobs:
+                    job["pending"] = []
     state.unpersist()
     return trainer.models
 
