@@ -19,7 +19,8 @@ The method is histogram boosting (Friedman 2001; Chen and Guestrin 2016):
   search shares its data scans.  Histograms travel as sparse (index, value)
   pairs, so deep trees of many models stay small.
 
-Row weights, L1/L2 regularisation, ``gamma`` pruning, ``min_child_weight``,
+Row weights, L1/L2 regularisation, ``gamma`` (a node is expanded only when its
+loss reduction reaches it), ``min_child_weight``,
 subsampling and column sampling follow the usual boosted-tree definitions.
 """
 
@@ -307,21 +308,6 @@ def _best_splits(hist: np.ndarray, p: BoostParams, allowed: np.ndarray, n_cut: n
     return gain, f, b, miss_left, Gn, Hn, gl, hl
 
 
-def _prune(t: Tree, gains: np.ndarray, gamma: float) -> None:
-    """Bottom-up: a split whose children are leaves and whose gain is below gamma becomes a leaf."""
-    changed = True
-    while changed:
-        changed = False
-        for i in range(len(t.feature) - 1, -1, -1):
-            if t.feature[i] < 0:
-                continue
-            left, right = 2 * i + 1, 2 * i + 2
-            if t.feature[left] < 0 and t.feature[right] < 0 and gains[i] < gamma:
-                t.feature[i] = -1
-                t.exists[left] = t.exists[right] = False
-                changed = True
-
-
 # ---------------------------------------------------------------------------------------
 # Histograms: computed from arrays of rows, moved around as sparse (index, value) pairs.
 # ---------------------------------------------------------------------------------------
@@ -515,7 +501,8 @@ class Trainer:
                     if level == 0:
                         t.cover[i] = Hn[li]
                         t.value[i] = _weight(Gn[li], Hn[li], p) * p.learning_rate
-                    if not (np.isfinite(gain[li]) and gain[li] > SPLIT_EPS):
+                    # A node is expanded only when its loss reduction reaches gamma.
+                    if not (np.isfinite(gain[li]) and gain[li] > SPLIT_EPS and gain[li] >= p.gamma):
                         continue
                     t.feature[i] = f[li]
                     t.split_bin[i] = b[li]
@@ -540,8 +527,6 @@ class Trainer:
             if not job["in_round"]:
                 out.append(None)
                 continue
-            for k in range(NUM_CLASS):
-                _prune(job["current"][k], self.gains[j][k], s.params.gamma)
             self.models[j].trees.append(job["current"])
             job["pending"].append(job["current"])
             out.append(job["current"])
