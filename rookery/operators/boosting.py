@@ -514,7 +514,9 @@ class Trainer:
                         t.cover[c] = h_c
                         t.value[c] = _weight(g_c, h_c, p) * p.learning_rate
                     if level + 1 < p.max_depth:
-                        nxt[2 * li] = nxt[2 * li + 1] = True
+                        # A child lighter than two minimal children can never split.
+                        nxt[2 * li] = hl[li] >= 2 * p.min_child_weight
+                        nxt[2 * li + 1] = Hn[li] - hl[li] >= 2 * p.min_child_weight
                 new_open.append(nxt)
             job["open"] = new_open
         self.level += 1

@@ -61,7 +61,8 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _key(data_dir: str, spec: bst.TrainSpec, scope: str) -> tuple:
-    return (os.path.abspath(data_dir), scope, spec.params, tuple(spec.features or []), spec.weighted)
+    features = tuple(spec.features) if spec.features is not None else tuple(range(len(FEATURES)))
+    return (os.path.abspath(data_dir), scope, spec.params, features, spec.weighted)
 
 
 def train(spark: SparkSession, data_dir: str, specs: list[bst.TrainSpec], rows: DataFrame | None = None,
@@ -210,7 +211,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> bst.BoostedModel:
     """The 22-feature model with the recorded best settings, fitted on train rows."""
-    (model,) = train(spark, data_dir, [bst.TrainSpec(BEST)], rows)
+    (model,) = train(spark, data_dir, [bst.TrainSpec(BEST, feature_indices("full"))], rows)
     return model
 
 

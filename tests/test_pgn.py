@@ -116,3 +116,22 @@ def test_mainline(spark):
     rows = pgn.mainline_from_records(pgn.records_from_lines(lines_df(spark, text))).orderBy("ply").collect()
     assert [(r.ply, r.move_number, r.color, r.san, r.clock_seconds) for r in rows] == [
         (1, 1, "White", "e4", 60.0), (2, 1, "Black", "e5", None), (3, 2, "White", "Nf3", None)]
+
+
+def test_stage_resume_equals_single_run(spark, data_root, tmp_path):
+    from rookery.plans import ingest
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "pgn_lines.parquet"))
+    one = str(tmp_path / "one")
+    two = str(tmp_path / "two")
+    first = ingest.stage_pgn(spark, lines, one, units=4)
+    assert first["units_done"] == first["units"]
+    partial = ingest.stage_pgn(spark, lines, two, units=4, max_units=1)
+    assert partial["units_done"] == 1
+    ingest.stage_pgn(spark, lines, two, units=4)
+    again = ingest.stage_pgn(spark, lines, two, units=4)
+    assert again["games"] == 0
+    for a, b in zip(ingest.read_staged_output(spark, one), ingest.read_staged_output(spark, two)):
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0
+    games, moves = ingest.read_staged_output(spark, one)
+    assert games.count() == first["games"] and moves.count() == first["moves"]
