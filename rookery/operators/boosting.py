@@ -44,7 +44,7 @@ NUM_CLASS = 3
 HESS_EPS = 1e-16
 SPLIT_EPS = 1e-6
 # Rounds between checkpointed margin refreshes.
-REFRESH_ROUNDS = 16
+REFRESH_ROUNDS = 32
 # Histogram cells per node block below which partial sums use a dense bincount.
 DENSE_CELLS = 1 << 22
 # Partial histograms collected directly at most; more are summed on executors first.
@@ -100,6 +100,24 @@ class Tree:
                     np.zeros(n), np.zeros(n), np.zeros(n, bool))
 
 
+def pack_tree(t: Tree) -> tuple:
+    """Only the existing nodes of a tree, for shipping to executors."""
+    idx = np.flatnonzero(t.exists)
+    return (len(t.feature), idx.astype(np.int32), t.feature[idx], t.split_bin[idx], t.default_left[idx], t.value[idx])
+
+
+def unpack_tree(packed: tuple) -> Tree:
+    n, idx, feature, split_bin, default_left, value = packed
+    t = Tree(np.full(n, -1, np.int32), np.zeros(n, np.int32), np.zeros(n), np.zeros(n, bool), np.zeros(n),
+             np.zeros(n), np.zeros(n, bool))
+    t.exists[idx] = True
+    t.feature[idx] = feature
+    t.split_bin[idx] = split_bin
+    t.default_left[idx] = default_left
+    t.value[idx] = value
+    return t
+
+
 @dataclass
 class BoostedModel:
     """A fitted model: trees[round][class], the features it reads and its category vocabulary."""
@@ -245,8 +263,7 @@ def _bin_rows(df: DataFrame, features_col: str, label_col: str, weight_col: str
     """Binned training rows: rid, label, weight, bins (array<short>), margin (array<double>)."""
     missing_bin = n_bins - 1
     n_feat = len(cuts)
-    rid = F.xxhash64(*[F.col(c) for c in id_cols]) if id_cols else F.xxhash64(F.col(features_col))
-    src = df.select(rid.alias("rid"), F.col(label_col).cast("int").alias("label"),
+    src = df.select(F.col("_rid").alias("rid"), F.col(label_col).cast("int").alias("label"),
                     (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("weight"),
                     F.col(features_col).alias("x"))
 
@@ -347,7 +364,8 @@ def local_histograms(request: dict, bins, marg, y, w, rid) -> list[tuple[np.ndar
         m = marg[:, j * NUM_CLASS:(j + 1) * NUM_CLASS].copy()
         for round_trees in job["pending"]:
             for k, t in enumerate(round_trees):
-                m[:, k] += predict_tree_bins(t, bins, missing_bin)
+                m[:, k] += predict_tree_bins(unpack_tree(t), bins, missing_bin)
+        current = [unpack_tree(t) for t in job["current"]]
         p = softmax(m)
         wt = w if job["weighted"] else np.ones(n)
         g = (p - onehot) * wt[:, None]
@@ -358,7 +376,7 @@ def local_histograms(request: dict, bins, marg, y, w, rid) -> list[tuple[np.ndar
         n_nodes = 2 ** level
         idx_parts, val_parts = [], []
         for k in range(NUM_CLASS):
-            t = job["current"][k]
+            t = current[k]
             node = np.zeros(n, dtype=np.int64)
             alive = keep.copy()
             for _ in range(level):
@@ -473,8 +491,10 @@ class Trainer:
             job["level"] = self.level
             job["active"] = bool(job.get("in_round")) and any(o.any() for o in job["open"])
             any_active |= job["active"]
-            jobs.append({k: job[k] for k in ("weighted", "pending", "active", "current", "level", "subsample",
-                                             "sample_salt")})
+            packed = {k: job[k] for k in ("weighted", "active", "level", "subsample", "sample_salt")}
+            packed["pending"] = [[pack_tree(t) for t in trees] for trees in job["pending"]] if job["active"] else []
+            packed["current"] = [pack_tree(t) for t in job["current"]] if job["active"] else None
+            jobs.append(packed)
         if not any_active:
             return None
         return {"jobs": jobs, "n_feat": self.n_feat, "n_bins": self.n_bins}
@@ -536,14 +556,6 @@ class Trainer:
         return out
 
 
-def _advance_margins(marg: np.ndarray, bins: np.ndarray, round_trees: list, missing_bin: int) -> None:
-    for j, trees in enumerate(round_trees):
-        if trees is None:
-            continue
-        for k, t in enumerate(trees):
-            marg[:, j * NUM_CLASS + k] += predict_tree_bins(t, bins, missing_bin)
-
-
 def _level_pass(request: dict, n_feat: int, n_marg: int):
     def run(batches):
         bins, marg, y, w, rid = _as_arrays(batches, n_feat, n_marg)
@@ -561,8 +573,10 @@ def _refresh_pass(pending: list[list], n_feat: int, n_bins: int, n_marg: int):
             if batch.num_rows == 0:
                 continue
             bins, marg, y, w, rid = _as_arrays([batch], n_feat, n_marg)
-            for rounds in zip(*pending) if pending and pending[0] else []:
-                _advance_margins(marg, bins, list(rounds), missing_bin)
+            for j, rounds in enumerate(pending):
+                for trees in rounds:
+                    for k, t in enumerate(trees):
+                        marg[:, j * NUM_CLASS + k] += predict_tree_bins(unpack_tree(t), bins, missing_bin)
             offsets = pa.array(np.arange(0, batch.num_rows * n_marg + 1, n_marg, dtype=np.int32))
             margin = pa.ListArray.from_arrays(offsets, pa.array(marg.ravel()))
             cols = [batch.column(n) for n in ("rid", "label", "weight", "bins")] + [margin]
@@ -638,13 +652,20 @@ def fit_many(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], fe
     n_feat = len(feature_names)
     max_bin = max(s.params.max_bin for s in specs)
     n_bins = max_bin + 2  # value bins 0..max_bin, then the missing-value bin
-    cuts = quantile_cuts(df, features_col, n_feat, max_bin)
     n_marg = NUM_CLASS * len(specs)
     base = specs[0].params.base_score
     n_rows = df.count()
     parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    binned = _bin_rows(df, features_col, label_col, weight_col, id_cols or [], cuts, n_bins, n_marg, base)
-    state = _materialize(binned.repartition(parts))
+    # Rows are placed and ordered by a stable id, so the quantile sketch, the
+    # histogram sums and hence the model do not depend on the input's layout.
+    id_cols = id_cols or []
+    rid = F.xxhash64(*[F.col(c) for c in id_cols]) if id_cols else F.xxhash64(F.col(features_col))
+    keyed = (df.withColumn("_rid", rid).repartition(parts, "_rid").sortWithinPartitions("_rid")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    cuts = quantile_cuts(keyed, features_col, n_feat, max_bin)
+    binned = _bin_rows(keyed, features_col, label_col, weight_col, id_cols, cuts, n_bins, n_marg, base)
+    state = _materialize(binned)
+    keyed.unpersist()
     trainer = Trainer(specs, cuts, n_bins, feature_names, vocabulary)
     with _single_stage_passes(spark):
         for rnd in range(trainer.rounds):
@@ -656,7 +677,7 @@ def fit_many(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], fe
                 trainer.apply(_reduce_level(state, req, n_feat, n_marg, len(specs)))
             trainer.end_round()
             if (rnd + 1) % REFRESH_ROUNDS == 0 and rnd + 1 < trainer.rounds:
-                pending = [job["pending"] for job in trainer.jobs]
+                pending = [[[pack_tree(t) for t in trees] for trees in job["pending"]] for job in trainer.jobs]
                 fresh = _materialize(state.mapInArrow(_refresh_pass(pending, n_feat, n_bins, n_marg), STATE_SCHEMA))
                 state.unpersist()
                 state = fresh
@@ -678,7 +699,8 @@ def fit_concurrent(df: DataFrame, specs: list[TrainSpec], feature_names: list[st
     if not specs:
         return []
     spark = df.sparkSession
-    streams = streams or max(1, min(len(specs), spark.sparkContext.defaultParallelism))
+    # Twice the task slots: a stream spends much of each pass in driver-side planning.
+    streams = streams or max(1, min(len(specs), 2 * spark.sparkContext.defaultParallelism))
     order = sorted(range(len(specs)), key=lambda i: -specs[i].params.n_estimators * specs[i].params.max_depth)
     loads = [0] * streams
     groups: list[list[int]] = [[] for _ in range(streams)]

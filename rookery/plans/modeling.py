@@ -65,6 +65,20 @@ def _key(data_dir: str, spec: bst.TrainSpec, scope: str) -> tuple:
     return (os.path.abspath(data_dir), scope, spec.params, features, spec.weighted)
 
 
+def _bundle(spec: bst.TrainSpec) -> list[bst.TrainSpec]:
+    """Models worth training alongside ``spec`` because other jobs use them too.
+
+    They share every data pass, so the extra models cost little: the recorded
+    settings on the three feature sets, and the quick model with its
+    class-balanced twin.
+    """
+    if spec.params == BEST and not spec.weighted:
+        return [bst.TrainSpec(BEST, feature_indices(n)) for n in ("minimal", "engineered", "full")]
+    if spec.params == QUICK and spec.features == feature_indices("engineered"):
+        return [bst.TrainSpec(QUICK, spec.features), bst.TrainSpec(QUICK, spec.features, weighted=True)]
+    return [spec]
+
+
 def train(spark: SparkSession, data_dir: str, specs: list[bst.TrainSpec], rows: DataFrame | None = None,
           scope: str = "train", concurrent: bool = False) -> list[bst.BoostedModel]:
     """Fit (or reuse) one model per spec on the ``scope`` rows of ``model_rows``.
@@ -72,7 +86,17 @@ def train(spark: SparkSession, data_dir: str, specs: list[bst.TrainSpec], rows:
     ``concurrent`` trains the missing models as parallel streams of jobs
     instead of one shared stream (for many independent models).
     """
+    n_asked = len(specs)
     keys = [_key(data_dir, s, scope) for s in specs]
+    if not concurrent:
+        wanted = {}
+        for s_ in specs:
+            for b in _bundle(s_):
+                wanted.setdefault(_key(data_dir, b, scope), b)
+        if any(k not in _MODELS for k in keys):
+            extra = [b for k, b in wanted.items() if k not in _MODELS and k not in keys]
+            specs = list(specs) + extra
+            keys = keys + [_key(data_dir, b, scope) for b in extra]
     missing = [i for i, k in enumerate(keys) if k not in _MODELS]
     if missing:
         rows = rows if rows is not None else model_rows(spark, data_dir)
@@ -83,7 +107,7 @@ def train(spark: SparkSession, data_dir: str, specs: list[bst.TrainSpec], rows:
                         id_cols=["game_id", "features", "target"], vocabulary=vocab)
         for i, m in zip(missing, models):
             _MODELS[keys[i]] = m
-    return [_MODELS[k] for k in keys]
+    return [_MODELS[k] for k in keys[:n_asked]]
 
 
 def score(model: bst.BoostedModel, rows: DataFrame) -> DataFrame:

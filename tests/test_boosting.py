@@ -93,3 +93,14 @@ def test_weighted_model_predicts_more_of_rare_class(spark, rows):
     x = np.array([r.features for r in rows.collect()], dtype=float)
     rare = np.argmin(np.bincount([r.target for r in train.collect()], minlength=3))
     assert (balanced.predict_proba(x).argmax(1) == rare).sum() >= (plain.predict_proba(x).argmax(1) == rare).sum()
+
+
+def test_refresh_keeps_every_model_exact(spark, rows, monkeypatch):
+    # Models of different lengths across several margin refreshes equal each model trained alone.
+    monkeypatch.setattr(bst, "REFRESH_ROUNDS", 3)
+    train = rows.filter("split = 'train'")
+    short, long_ = PARAMS.with_(n_estimators=4), PARAMS.with_(n_estimators=11, max_depth=2)
+    together = bst.fit_many(train, [bst.TrainSpec(short), bst.TrainSpec(long_)], NAMES, id_cols=["game_id"])
+    alone = bst.fit_many(train, [bst.TrainSpec(long_)], NAMES, id_cols=["game_id"])[0]
+    x = np.array([r.features for r in rows.collect()], dtype=float)
+    np.testing.assert_allclose(together[1].margins(x), alone.margins(x), atol=1e-9)
