@@ -26,16 +26,36 @@ def schema_report(named: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
-def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+def preview(df: DataFrame, order: list[str], n: int = 5, transpose: bool = False) -> DataFrame:
     """The first ``n`` rows in a total order (nulls first) with their rank.
 
     A top-k: each task keeps its best ``n`` rows, so only ``n`` rows per task
-    reach the final sort.
+    reach the final sort.  ``transpose`` gives one row per (rank, column) with
+    the value as text, for wide tables.
     """
     keys = [F.col(c).asc_nulls_first() for c in order]
     top = df.orderBy(*keys).limit(n)
     w = Window.orderBy(*keys)
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), *df.columns)
+    ranked = top.select(F.row_number().over(w).cast("int").alias("rank"), *df.columns)
+    if not transpose:
+        return ranked
+    as_text = ranked.select("rank", *[F.col(c).cast("string").alias(c) for c in df.columns])
+    return as_text.unpivot("rank", list(df.columns), "column", "value")
+
+
+def duplicate_keys(df: DataFrame, keys: list[str], n: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Every row whose key occurs in more than one row, with the count; and the first ``n`` by key.
+
+    Keys are counted with a partial aggregate (a key held by a large share of
+    the rows is one row per task before the shuffle), and only keys seen more
+    than once are joined back; AQE splits a skewed key in that join.
+    """
+    left = df.alias("rows")
+    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+              .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "copies").alias("dup"))
+    cond = [F.col(f"rows.{k}").eqNullSafe(F.col(f"dup._k{i}")) for i, k in enumerate(keys)]
+    dups = left.join(counts, cond).select(*[F.col(f"rows.{c}") for c in df.columns], F.col("dup.copies"))
+    return dups, dups.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
 
 
 def game_lookup(games: DataFrame, moves: DataFrame, game_id: int, n: int = 10) -> DataFrame:

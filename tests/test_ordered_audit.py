@@ -57,3 +57,15 @@ def test_audit_staged_metrics(spark, sf001):
     m = {r.metric: r.value for r in staging.audit_staged(spark, sf001).collect()}
     assert m["games_rows"] == spark.read.parquet(f"{sf001}/staged_games.parquet").count()
     assert abs(m["white_share"] + m["black_share"] - 1.0) < 1e-9
+
+
+def test_preview_transposed_and_duplicate_keys(spark):
+    df = spark.createDataFrame([(2, "b"), (1, "a"), (1, "c"), (3, None)], "k long, v string")
+    wide = audit.preview(df, ["k", "v"], 2).collect()
+    assert [(r.rank, r.k, r.v) for r in wide] == [(1, 1, "a"), (2, 1, "c")]
+    long = audit.preview(df, ["k", "v"], 2, transpose=True).collect()
+    assert sorted((r.rank, r.column, r.value) for r in long) == [(1, "k", "1"), (1, "v", "a"), (2, "k", "1"),
+                                                                 (2, "v", "c")]
+    dups, first = audit.duplicate_keys(df, ["k"])
+    assert sorted((r.k, r.v, r.copies) for r in dups.collect()) == [(1, "a", 2), (1, "c", 2)]
+    assert first.count() == 2
