@@ -115,3 +115,28 @@ def history(df: DataFrame, order: list[str], chunks: int = 64, span: int = FORM_
     for side in SIDES:
         base = side_history(base, side, order, span)
     return base.drop("_chunk")
+
+
+def rating_trend(games: DataFrame, chunks: int = 64) -> DataFrame:
+    """Each rated appearance of a player with the rating of their previous appearance and the change.
+
+    Appearances are (game, side) pairs with a known rating, ordered by game_id,
+    then side, then rating.  The lag runs per (player, time chunk); the first
+    appearance of a chunk takes the last rating of the player's previous chunk
+    from a small per-chunk table, so a player in a large share of all games is
+    spread over many tasks.
+    """
+    sides = F.explode(F.array(
+        F.struct(F.lit("white").alias("side"), F.col("white").alias("player"), F.col("white_elo").alias("rating")),
+        F.struct(F.lit("black").alias("side"), F.col("black").alias("player"), F.col("black_elo").alias("rating"))))
+    apps = games.select("game_id", sides.alias("a")).select("game_id", "a.*").filter(F.col("rating").isNotNull())
+    apps = with_chunk(apps, "game_id", chunks)
+    w = Window.partitionBy("player", "_chunk").orderBy("game_id", "side", "rating")
+    local = apps.withColumn("_prev", F.lag("rating").over(w)).withColumn("_pos", F.row_number().over(w))
+    last = local.groupBy("player", "_chunk").agg(F.max_by("rating", "_pos").alias("_last"))
+    before = last.select("player", "_chunk",
+                         F.lag("_last").over(Window.partitionBy("player").orderBy("_chunk")).alias("_before"))
+    prev = F.when(F.col("_pos") > 1, F.col("_prev")).otherwise(F.col("_before"))
+    return (local.join(before, ["player", "_chunk"])
+            .select("game_id", "player", "side", "rating", prev.alias("previous_rating"),
+                    (F.col("rating") - prev).alias("rating_change")))

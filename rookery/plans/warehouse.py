@@ -96,17 +96,6 @@ def audit_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_star(read["fact_game"], read["dim_player"], read["dim_opening"])
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write three dated snapshots out of order and load the newest by the date in its name."""
-    root = f"{work_folder(spark, 'snapshots')}/analytics"
-    rows = enrich.enrich_games(tables.staged_games(spark, data_dir), tables.staged_moves(spark, data_dir))
-    snapshot.write_snapshot(rows, root, "features_20210715_1230")
-    even = rows.filter(F.col("game_id") % 2 == 0)
-    snapshot.write_snapshot(even, root, "features_20210701_0900")
-    snapshot.write_snapshot(even, root, "features_20210709_2359")
-    return snapshot.latest_snapshot(spark, root)
-
-
 # Reference SQL (DuckDB dialect) over views staged_games and staged_moves, used by the tests.
 
 def _enriched_sql() -> str:
@@ -147,3 +136,24 @@ SELECT bin, lower, upper,
          AS games
 FROM b
 """
+
+
+def game_length_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plies per game by speed category and result, to spot truncated or padded imports.
+
+    One row per (game_category, result) over the enriched games: games, games
+    with moves, and the mean, least and greatest ply count of games with moves.
+    """
+    enriched = star_tables(spark, data_dir)["enriched"]
+    return (enriched.groupBy("game_category", "result")
+            .agg(F.count(F.lit(1)).alias("games"), F.count("total_moves").alias("games_with_moves"),
+                 F.avg("total_moves").alias("mean_plies"), F.min("total_moves").alias("min_plies"),
+                 F.max("total_moves").alias("max_plies")))
+
+
+GAME_LENGTH_BY_CATEGORY_SQL = f"""
+WITH e AS ({_enriched_sql()})
+SELECT game_category, result, count(*) AS games, count(total_moves) AS games_with_moves,
+       avg(total_moves) AS mean_plies, min(total_moves) AS min_plies, max(total_moves) AS max_plies
+FROM e GROUP BY game_category, result
+"""

@@ -63,9 +63,18 @@ def test_duplicate_openings(spark, sf001):
     assert rows and all(len(v) == r.codes for r in rows for v in [by_name[r.opening]])
 
 
-def test_snapshot_choice_by_name(spark, sf001):
-    out = jobs.latest_snapshot(spark, sf001)
-    assert out.count() == spark.read.parquet(f"{sf001}/staged_games.parquet").count()
+def test_snapshot_choice_by_name(spark, tmp_path):
+    import pytest
+    from rookery.sources import snapshot
+    root = str(tmp_path / "analytics")
+    with pytest.raises(FileNotFoundError):
+        snapshot.latest_snapshot(spark, root)
+    full = spark.range(10).withColumnRenamed("id", "game_id")
+    snapshot.write_snapshot(full, root, "features_20210715_1230")
+    snapshot.write_snapshot(full.filter("game_id % 2 = 0"), root, "features_20210701_0900")
+    snapshot.write_snapshot(full.filter("game_id % 2 = 0"), root, "features_20210709_2359")
+    (tmp_path / "analytics" / "other").mkdir()
+    assert snapshot.latest_snapshot(spark, root).count() == 10
 
 
 def test_histogram_bins(spark):
