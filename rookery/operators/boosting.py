@@ -462,7 +462,6 @@ class Trainer:
 
     def begin_round(self, rnd: int) -> None:
         self.rnd, self.level = rnd, 0
-        self.gains = {}
         for j, s in enumerate(self.specs):
             job, p = self.jobs[j], s.params
             job["in_round"] = rnd < p.n_estimators
@@ -479,7 +478,6 @@ class Trainer:
                 m[np.sort(rng.choice(cand, size=k, replace=False)) if k < len(cand) else cand] = True
                 job["masks"].append(m)
             job["open"] = [np.array([p.max_depth > 0]) for _ in range(NUM_CLASS)]
-            self.gains[j] = [np.zeros(2 ** (p.max_depth + 1) - 1) for _ in range(NUM_CLASS)]
             for t in job["current"]:
                 t.exists[0] = True
 
@@ -528,7 +526,6 @@ class Trainer:
                     t.split_bin[i] = b[li]
                     t.threshold[i] = self.cuts[f[li]][b[li]]
                     t.default_left[i] = miss_left[li]
-                    self.gains[j][k][i] = gain[li]
                     for c, g_c, h_c in ((2 * i + 1, gl[li], hl[li]), (2 * i + 2, Gn[li] - gl[li], Hn[li] - hl[li])):
                         t.exists[c] = True
                         t.cover[c] = h_c
@@ -542,7 +539,7 @@ class Trainer:
         self.level += 1
 
     def end_round(self) -> list[list[Tree] | None]:
-        """Prune, store and return this round's trees per job (None for finished jobs)."""
+        """Store and return this round's trees per job (None for finished jobs)."""
         out = []
         for j, s in enumerate(self.specs):
             job = self.jobs[j]
