@@ -70,8 +70,10 @@ def stage_pgn(spark: SparkSession, lines: DataFrame, out: str, units: int = 8,
     same input and ``out`` continues with the rest.
     """
     index_path = f"{out}/index"
+    # The shuffled, stripped lines feed both the index and the games of this run.
+    prepared = pgn.prepare_lines(lines, range_lines).persist(StorageLevel.MEMORY_AND_DISK)
     if not path_exists(spark, index_path):
-        _publish(spark, pgn.numbering_index(pgn.prepare_lines(lines, range_lines)), out, "index")
+        _publish(spark, pgn.numbering_index(prepared), out, "index")
     index = spark.read.parquet(index_path)
     # One row per file (the dump's file list), in name order.
     files = (index.groupBy("source_file").agg(F.min("before").alias("file_offset"),
@@ -83,10 +85,11 @@ def stage_pgn(spark: SparkSession, lines: DataFrame, out: str, units: int = 8,
     if max_units is not None:
         pending = pending[:max_units]
     if not pending:
+        prepared.unpersist()
         return {"games": 0, "moves": 0, "units_done": len(groups), "units": len(groups)}
     wanted = [name for u in pending for name in groups[u][0]]
-    part = lines.filter(F.col("source_file").isin(wanted))
-    records = (pgn.game_records(pgn.number_games(pgn.prepare_lines(part, range_lines), index))
+    part = prepared.filter(F.col("source_file").isin(wanted))
+    records = (pgn.game_records(pgn.number_games(part, index))
                .withColumn("unit", _unit_of(F.col("game_id"), groups))
                .persist(StorageLevel.MEMORY_AND_DISK))
     staging = f"{out}/_staging/run-{uuid.uuid4().hex[:10]}"
@@ -98,6 +101,7 @@ def stage_pgn(spark: SparkSession, lines: DataFrame, out: str, units: int = 8,
      .observe(m_obs, F.count(F.lit(1)).alias("n"))
      .write.partitionBy("unit").parquet(f"{staging}/moves"))
     records.unpersist()
+    prepared.unpersist()
     for u in pending:
         unit_stage = f"{staging}/unit-{u:05d}"
         for table, schema in (("games", schemas.GAMES), ("moves", schemas.MOVES)):
