@@ -67,15 +67,42 @@ def ordered_cut(df: DataFrame, key: str, tie_cols: list[str], frac: float,
     order = [key] + tie_cols
     inside = (F.col(key) >= lo) & (F.col(key) <= hi)
     slice_df = df.filter(inside)
-    w = Window.orderBy(*_total_order(order))
-    ranked = (slice_df.withColumn("_pos", F.row_number().over(w) + F.lit(below))
-              .withColumn(label_col, F.when(F.col("_pos") <= k, first_label).otherwise(rest_label))
+    if slice_df.count() <= EXACT_SLICE_ROWS:
+        w = Window.orderBy(*_total_order(order))
+        positions = slice_df.withColumn("_pos", F.row_number().over(w) + F.lit(below))
+    else:
+        # One key holds many rows: rank them with a distributed sort instead of one task.
+        positions = sorted_positions(slice_df, order, below)
+    ranked = (positions.withColumn(label_col, F.when(F.col("_pos") <= k, first_label).otherwise(rest_label))
               .drop("_pos"))
     rest = df.filter(~inside).withColumn(
         label_col, F.when(F.col(key) < lo, F.lit(first_label)).otherwise(F.lit(rest_label)))
     return rest.unionByName(ranked)
 
 
+def sorted_positions(df: DataFrame, order: list[str], start: int = 0) -> DataFrame:
+    """Add ``_pos``: the 1-based position of every row in ``order`` (plus ``start``), exactly.
+
+    A range-partitioned sort spreads the rows over many tasks; the sorted rows
+    are checkpointed so their placement is fixed, each partition's size is
+    counted (one number per partition reaches the driver) and a row's position
+    is its partition's offset plus its index inside the partition.
+    """
+    tagged = (df.orderBy(*_total_order(order))
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("m0")).orderBy("_pid")
+    shift, run = {}, start
+    for r in counts.collect():
+        shift[int(r["_pid"])] = run - int(r["m0"]) + 1
+        run += int(r["n"])
+    if not shift:
+        return tagged.withColumn("_pos", F.lit(None).cast("long")).drop("_pid", "_mid")
+    table = F.create_map(*[x for pid, off in shift.items() for x in (F.lit(pid), F.lit(off))])
+    return tagged.withColumn("_pos", F.col("_mid") + table[F.col("_pid")]).drop("_pid", "_mid")
+
+
 def stored_order_decreases(df: DataFrame, key: str) -> DataFrame:
     """Count rows whose key is smaller than that of the row stored just before.
 

@@ -69,3 +69,24 @@ def test_preview_transposed_and_duplicate_keys(spark):
     dups, first = audit.duplicate_keys(df, ["k"])
     assert sorted((r.k, r.v, r.copies) for r in dups.collect()) == [(1, "a", 2), (1, "c", 2)]
     assert first.count() == 2
+
+
+def test_ordered_cut_with_one_huge_key(spark, monkeypatch):
+    # A third of the rows share one key; the cut inside them must still be exact.
+    monkeypatch.setattr(ordered, "EXACT_SLICE_ROWS", 20)
+    rows = [(7, f"t{i % 11}") for i in range(300)] + [(i, "x") for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, t string").repartition(5)
+    out = ordered.ordered_cut(df, "k", ["t"], 0.3, "a", "b").collect()
+    a = sorted((r.k, r.t) for r in out if r.split == "a")
+    b = sorted((r.k, r.t) for r in out if r.split == "b")
+    assert len(a) == 270 and len(a) + len(b) == 900
+    assert max(a) <= min(b)
+    assert sorted(a + b) == sorted(rows)
+
+
+def test_sorted_positions_exact(spark):
+    rows = [(i % 13, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(4)
+    got = sorted((r._pos, r.k, r.v) for r in ordered.sorted_positions(df, ["k", "v"], 10).collect())
+    assert [g[0] for g in got] == list(range(11, 211))
+    assert [(g[1], g[2]) for g in got] == sorted(rows)
