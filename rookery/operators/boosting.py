@@ -45,6 +45,8 @@ HESS_EPS = 1e-16
 SPLIT_EPS = 1e-6
 # Rounds between checkpointed margin refreshes.
 REFRESH_ROUNDS = 32
+# Ask a round's expected last pass for the next round's root histograms too.
+SPECULATE_NEXT_ROOT = True
 # Histogram cells per node block below which partial sums use a dense bincount.
 DENSE_CELLS = 1 << 22
 # Partial histograms collected directly at most; more are summed on executors first.
@@ -481,8 +483,13 @@ class Trainer:
             for t in job["current"]:
                 t.exists[0] = True
 
-    def request(self) -> dict | None:
-        """What executors need for the next level's histograms, or None when the round is grown."""
+    def request(self, speculate: bool = False) -> dict | None:
+        """What executors need for the next level's histograms, or None when the round is grown.
+
+        With ``speculate``, the request also asks for the next round's root
+        histograms computed as if no open node splits at this level; they are
+        used when that turns out to be true and save the next round's first pass.
+        """
         any_active = False
         jobs = []
         for job in self.jobs:
@@ -495,9 +502,27 @@ class Trainer:
             jobs.append(packed)
         if not any_active:
             return None
-        return {"jobs": jobs, "n_feat": self.n_feat, "n_bins": self.n_bins}
+        out = {"jobs": jobs, "n_feat": self.n_feat, "n_bins": self.n_bins}
+        if speculate:
+            out["spec"] = []
+            nxt = self.rnd + 1
+            for s, job in zip(self.specs, self.jobs):
+                p = s.params
+                go = bool(job.get("in_round")) and nxt < p.n_estimators and p.max_depth > 0
+                pending = job["pending"] + [job["current"]] if go else []
+                out["spec"].append({
+                    "weighted": job["weighted"], "active": go, "level": 0, "subsample": p.subsample,
+                    "sample_salt": (p.seed + 1) * 1_000_003 + nxt,
+                    "pending": [[pack_tree(t) for t in trees] for trees in pending],
+                    "current": [pack_tree(Tree.empty(p.max_depth)) for _ in range(NUM_CLASS)] if go else None})
+        return out
+
+    def round_done(self) -> bool:
+        return not any(job.get("in_round") and any(o.any() for o in job["open"]) for job in self.jobs)
 
-    def apply(self, hist: list[tuple[np.ndarray, np.ndarray]]) -> None:
+    def apply(self, hist: list[tuple[np.ndarray, np.ndarray]]) -> bool:
+        """Choose this level's splits from summed histograms; returns whether any node split."""
+        split_any = False
         level, n_feat, n_bins = self.level, self.n_feat, self.n_bins
         n_nodes = 2 ** level
         size = NUM_CLASS * 2 * n_nodes * n_feat * n_bins
@@ -522,6 +547,7 @@ class Trainer:
                     # A node is expanded only when its loss reduction reaches gamma.
                     if not (np.isfinite(gain[li]) and gain[li] > SPLIT_EPS and gain[li] >= p.gamma):
                         continue
+                    split_any = True
                     t.feature[i] = f[li]
                     t.split_bin[i] = b[li]
                     t.threshold[i] = self.cuts[f[li]][b[li]]
@@ -537,6 +563,7 @@ class Trainer:
                 new_open.append(nxt)
             job["open"] = new_open
         self.level += 1
+        return split_any
 
     def end_round(self) -> list[list[Tree] | None]:
         """Store and return this round's trees per job (None for finished jobs)."""
@@ -556,8 +583,10 @@ class Trainer:
 def _level_pass(request: dict, n_feat: int, n_marg: int):
     def run(batches):
         bins, marg, y, w, rid = _as_arrays(batches, n_feat, n_marg)
-        yield pa.RecordBatch.from_arrays([pa.array([_encode(local_histograms(request, bins, marg, y, w, rid))],
-                                                   type=pa.binary())], names=["h"])
+        parts = local_histograms(request, bins, marg, y, w, rid)
+        if request.get("spec"):
+            parts = parts + local_histograms({**request, "jobs": request["spec"]}, bins, marg, y, w, rid)
+        yield pa.RecordBatch.from_arrays([pa.array([_encode(parts)], type=pa.binary())], names=["h"])
     return run
 
 
@@ -583,6 +612,8 @@ def _refresh_pass(pending: list[list], n_feat: int, n_bins: int, n_marg: int):
 
 
 def _reduce_level(state: DataFrame, request: dict, n_feat: int, n_marg: int, n_jobs: int):
+    if request.get("spec"):
+        n_jobs = 2 * n_jobs
     parts = state.mapInArrow(_level_pass(request, n_feat, n_marg), "h binary")
     n_parts = state.rdd.getNumPartitions()
     if n_parts > DIRECT_REDUCE:
@@ -664,14 +695,28 @@ def fit_many(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], fe
     state = _materialize(binned)
     keyed.unpersist()
     trainer = Trainer(specs, cuts, n_bins, feature_names, vocabulary)
+    n_jobs = len(specs)
     with _single_stage_passes(spark):
+        last_end = None      # (level, split) of the previous round's final pass
+        ready_root = None    # next round's root histograms, when speculation held
         for rnd in range(trainer.rounds):
             trainer.begin_round(rnd)
+            if ready_root is not None:
+                trainer.request()
+                trainer.apply(ready_root)
+                ready_root = None
             while True:
-                req = trainer.request()
+                speculate = (SPECULATE_NEXT_ROOT and last_end is not None
+                             and last_end == (trainer.level, False) and rnd + 1 < trainer.rounds)
+                req = trainer.request(speculate=speculate)
                 if req is None:
                     break
-                trainer.apply(_reduce_level(state, req, n_feat, n_marg, len(specs)))
+                hist = _reduce_level(state, req, n_feat, n_marg, n_jobs)
+                split = trainer.apply(hist[:n_jobs])
+                if trainer.round_done():
+                    last_end = (trainer.level - 1, split)
+                    if speculate and not split:
+                        ready_root = hist[n_jobs:]
             trainer.end_round()
             if (rnd + 1) % REFRESH_ROUNDS == 0 and rnd + 1 < trainer.rounds:
                 pending = [[[pack_tree(t) for t in trees] for trees in job["pending"]] for job in trainer.jobs]

@@ -104,3 +104,24 @@ def test_refresh_keeps_every_model_exact(spark, rows, monkeypatch):
     alone = bst.fit_many(train, [bst.TrainSpec(long_)], NAMES, id_cols=["game_id"])[0]
     x = np.array([r.features for r in rows.collect()], dtype=float)
     np.testing.assert_allclose(together[1].margins(x), alone.margins(x), atol=1e-9)
+
+
+def test_next_root_speculation_changes_nothing(spark, rows, monkeypatch):
+    # Strong regularisation makes rounds end without splits, which is when speculation is used.
+    params = bst.BoostParams(n_estimators=14, max_depth=4, learning_rate=0.3, gamma=3.0, reg_alpha=2.0,
+                             min_child_weight=5, subsample=0.9)
+    train = rows.filter("split = 'train'")
+    calls = {"spec": 0}
+    original = bst.Trainer.request
+
+    def counting(self, speculate=False):
+        calls["spec"] += int(speculate)
+        return original(self, speculate)
+
+    monkeypatch.setattr(bst.Trainer, "request", counting)
+    with_spec = bst.fit(train, params, NAMES, id_cols=["game_id"])
+    assert calls["spec"] > 0
+    monkeypatch.setattr(bst, "SPECULATE_NEXT_ROOT", False)
+    without = bst.fit(train, params, NAMES, id_cols=["game_id"])
+    x = np.array([r.features for r in rows.collect()], dtype=float)
+    np.testing.assert_array_equal(with_spec.margins(x), without.margins(x))
