@@ -56,25 +56,29 @@ def with_chunk(df: DataFrame, time_col: str, chunks: int) -> DataFrame:
     return df.withColumn("_chunk", F.floor((F.col(time_col) - F.lit(int(lo))) / F.lit(width)).cast("long"))
 
 
-def side_history(df: DataFrame, side: str, order: list[str], span: int = FORM_SPAN) -> DataFrame:
-    """Add ``{side}_games_prior, _prev_points, _cum_points, _smoothed_winrate, _recent_form,
-    _is_first_game`` using ``{side}_points`` and ``_chunk`` already on ``df``."""
+def _side_state(df: DataFrame, side: str, order: list[str], span: int) -> DataFrame:
+    """Per distinct row (with ``_c`` copies): the side's games, points, last points and
+    decayed points before its group of copies, as ``_{side}_P, _S, _prev, _N``."""
     key, x = side, f"{side}_points"
     r = form_decay(span)
     frame = frame_for(span)
-    keys = [F.col(c).asc_nulls_first() for c in order]
+    c = F.col("_c")
+    keys = [F.col(col).asc_nulls_first() for col in order]
     w = Window.partitionBy(key, "_chunk").orderBy(*keys)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    local = (df.withColumn("_pos", F.row_number().over(w) - 1)
-             .withColumn("_lsum", F.coalesce(F.sum(x).over(before), F.lit(0.0)))
+    # Points of a group of c copies decayed to the group's last game: x * (1 + r + ... + r^(c-1)).
+    group_sum = F.col(x) * (F.lit(1.0) - F.pow(F.lit(r), c)) / F.lit(1.0 - r)
+    local = (df.withColumn("_lcount", F.coalesce(F.sum(c).over(before), F.lit(0)))
+             .withColumn("_lsum", F.coalesce(F.sum(c * F.col(x)).over(before), F.lit(0.0)))
              .withColumn("_lprev", F.lag(x).over(w))
-             .withColumn("_lterms", F.collect_list(x).over(w.rowsBetween(-frame, -1)))
-             .withColumn("_len", F.count(F.lit(1)).over(Window.partitionBy(key, "_chunk"))))
-    # Per chunk: size, sum, last value and the sum of values decayed to the chunk's end.
+             .withColumn("_lterms", F.collect_list(F.struct(F.col(x).alias("x"), c.alias("c")))
+                         .over(w.rowsBetween(-frame, -1)))
+             .withColumn("_len", F.sum(c).over(Window.partitionBy(key, "_chunk"))))
+    # Per chunk: games, points, last value and points decayed to the chunk's last game.
     chunks = local.groupBy(key, "_chunk").agg(
-        F.count(F.lit(1)).alias("_clen"), F.sum(x).alias("_csum"),
-        F.max_by(x, "_pos").alias("_clast"),
-        F.sum(F.col(x) * F.pow(F.lit(r), F.col("_len") - 1 - F.col("_pos"))).alias("_cdec"))
+        F.sum(c).alias("_clen"), F.sum(c * F.col(x)).alias("_csum"),
+        F.max_by(x, "_lcount").alias("_clast"),
+        F.sum(group_sum * F.pow(F.lit(r), F.col("_len") - F.col("_lcount") - c)).alias("_cdec"))
     cw = Window.partitionBy(key).orderBy("_chunk")
     cbefore = cw.rowsBetween(Window.unboundedPreceding, -1)
     chunks = (chunks.withColumn("_pcount", F.coalesce(F.sum("_clen").over(cbefore), F.lit(0)))
@@ -86,35 +90,54 @@ def side_history(df: DataFrame, side: str, order: list[str], span: int = FORM_SP
     decayed_before = F.aggregate("_pterms", F.lit(0.0),
                                  lambda acc, t: acc + t["_cdec"] * F.pow(F.lit(r), start - t["_pend"]))
     chunks = chunks.select(key, "_chunk", "_pcount", "_psum", "_pprev", decayed_before.alias("_pdec"))
-    joined = local.join(chunks, [key, "_chunk"], "left")
-    n = F.col("_pcount") + F.col("_pos")
-    local_num = F.aggregate("_lterms", F.lit(0.0), lambda acc, v: acc * F.lit(r) + v)
-    num = local_num + F.pow(F.lit(r), F.col("_pos")) * F.col("_pdec")
-    den = (F.lit(1.0) - F.pow(F.lit(r), n)) / F.lit(1.0 - r)
-    cum = F.col("_psum") + F.col("_lsum")
-    out = joined.select(
+    local_num = F.aggregate("_lterms", F.lit(0.0),
+                            lambda acc, t: acc * F.pow(F.lit(r), t["c"])
+                            + t["x"] * (F.lit(1.0) - F.pow(F.lit(r), t["c"])) / F.lit(1.0 - r))
+    out = local.join(chunks, [key, "_chunk"], "left")
+    return out.select(
         *df.columns,
+        (F.col("_pcount") + F.col("_lcount")).alias(f"_{side}_P"),
+        (F.col("_psum") + F.col("_lsum")).alias(f"_{side}_S"),
+        F.when(F.col("_lcount") > 0, F.col("_lprev")).otherwise(F.col("_pprev")).alias(f"_{side}_prev"),
+        (local_num + F.pow(F.lit(r), F.col("_lcount")) * F.col("_pdec")).alias(f"_{side}_N"))
+
+
+def _side_features(side: str, span: int) -> list[Column]:
+    """Features of copy ``_j`` of a group from the group's state before it."""
+    r = form_decay(span)
+    x, j = F.col(f"{side}_points"), F.col("_j")
+    n = F.col(f"_{side}_P") + j
+    cum = F.col(f"_{side}_S") + j * x
+    num = F.pow(F.lit(r), j) * F.col(f"_{side}_N") + x * (F.lit(1.0) - F.pow(F.lit(r), j)) / F.lit(1.0 - r)
+    den = (F.lit(1.0) - F.pow(F.lit(r), n)) / F.lit(1.0 - r)
+    return [
         n.cast("long").alias(f"{side}_games_prior"),
-        F.when(F.col("_pos") > 0, F.col("_lprev")).otherwise(F.col("_pprev")).alias(f"{side}_prev_points"),
+        F.when(j > 0, x).otherwise(F.col(f"_{side}_prev")).alias(f"{side}_prev_points"),
         cum.alias(f"{side}_cum_points"),
         ((cum + F.lit(PRIOR_GAMES * PRIOR_RATE)) / (n + F.lit(PRIOR_GAMES))).alias(f"{side}_smoothed_winrate"),
         F.when(n == 0, F.lit(FORM_DEFAULT)).otherwise(num / den).alias(f"{side}_recent_form"),
-        F.when(n == 0, 1).otherwise(0).alias(f"{side}_is_first_game"))
-    return out
+        F.when(n == 0, 1).otherwise(0).alias(f"{side}_is_first_game"),
+    ]
 
 
 def history(df: DataFrame, order: list[str], chunks: int = 64, span: int = FORM_SPAN) -> DataFrame:
     """Both sides' history columns (and points) for every row of ``df``.
 
     ``order`` is the full time order, its first column the integer time key.
-    Each side costs one shuffle of the rows plus a small per-chunk table.
+    Identical rows are collapsed into one row with a copy count first (a group
+    of copies, however large, is then one row in the windows) and expanded
+    again at the end, each copy taking its place in the series.  Each side
+    costs one shuffle of the distinct rows plus a small per-chunk table.
     """
-    base = with_chunk(df, order[0], chunks)
+    cols = df.columns
+    base = with_chunk(df, order[0], chunks).groupBy(*cols, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
     for side in SIDES:
         base = base.withColumn(f"{side}_points", points(F.col("target"), side))
     for side in SIDES:
-        base = side_history(base, side, order, span)
-    return base.drop("_chunk")
+        base = _side_state(base, side, order, span)
+    copies = base.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("_c").cast("int"))).alias("_j", "_z"))
+    feats = [f for side in SIDES for f in _side_features(side, span)]
+    return copies.select(*cols, "white_points", "black_points", *feats)
 
 
 def rating_trend(games: DataFrame, chunks: int = 64) -> DataFrame:

@@ -68,3 +68,16 @@ def test_result_change_does_not_leak(spark):
     a = hist.history(df, ORDER_COLS, chunks=4).filter("game_id <= 20").select("game_id", *feats)
     b = hist.history(changed, ORDER_COLS, chunks=4).filter("game_id <= 20").select("game_id", *feats)
     assert a.exceptAll(b).count() == 0
+
+
+def test_many_copies_of_one_game(spark):
+    # A made-up series where one game row is repeated 300 times among other games.
+    rows = [(5, "p", "q", 0)] * 300 + [(i, "p" if i % 2 else "q", "p" if i % 3 else "r", i % 3) for i in range(1, 40)]
+    df = spark.createDataFrame(rows, "game_id long, white string, black string, target int")
+    got = hist.history(df, ORDER_COLS, chunks=5).toPandas()
+    exp = pandas_history(df.toPandas().assign(split="train")).drop(columns=["split"])
+    cols = ["game_id", "white", "black", "target", "white_games_prior", "black_games_prior", "white_cum_points",
+            "black_cum_points", "white_recent_form", "black_recent_form"]
+    a = exp[cols].round(9).astype(str).sort_values(cols).reset_index(drop=True)
+    b = got[cols].round(9).astype(str).sort_values(cols).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b)
