@@ -49,6 +49,36 @@ def map_columns(df: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]
     return df.mapInArrow(run, schema)
 
 
+def annotate(df: DataFrame, inputs: list[str], work: Callable[..., Iterable], added: str) -> DataFrame:
+    """All columns of ``df`` and those that ``work`` derives from lists of the ``inputs`` columns' values.
+
+    Rows stay where they are, so nothing is shuffled or joined.  ``added`` names the new columns.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+    ship_package(df.sparkSession)
+    fields = StructType.fromDDL(added).fields
+    types = to_arrow_schema(StructType(fields))
+    places = [df.columns.index(c) for c in inputs]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                new = work(*(part.column(i).to_pylist() for i in places))
+                yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, type=f.type) for c, f in zip(new, types))],
+                                                 schema=pa.schema([*part.schema, *types]))
+
+    return df.mapInArrow(run, StructType([*df.schema.fields, *fields]))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     from rookery.tables import read_table
     return read_table(spark, folder, "documents")

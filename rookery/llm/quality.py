@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.corpus import documents, map_columns
+from rookery.llm.corpus import annotate, documents, map_columns, unused
 from rookery.llm.training import EXAMPLES, fit, held_out
 from rookery.tables import read_table
 
@@ -86,6 +86,10 @@ def margins(rows: list[tuple[np.ndarray, np.ndarray]], model: tuple[np.ndarray,
     return _sums(rows, *model)[-1]
 
 
+def scores(texts: list[str | None], model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    return 1 / (1 + np.exp(-margins([features(t or "") for t in texts], model).astype(np.float64)))
+
+
 def train(examples: list, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
     """Fit weights and vectors by Adam on the logistic loss; without examples all scores are one half."""
     size = (1 << WORD_BITS) + STATISTICS
@@ -115,11 +119,15 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
 
     Null texts count as empty; empty and very long texts have scores as any other, and all rows are kept.
     """
-    def run(parts):
-        for keys, texts in parts:
-            yield keys, 1 / (1 + np.exp(-margins([features(t or "") for t in texts], model).astype(np.float64)))
+    return map_columns(docs.select(*docs.columns[:2]), lambda parts: ((keys, scores(texts, model)) for keys, texts in parts),
+                       f"id {docs.schema[0].dataType.simpleString()}, score double")
+
 
-    return map_columns(docs.select(*docs.columns[:2]), run, f"id {docs.schema[0].dataType.simpleString()}, score double")
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (documents) whose text scores ``KEEP`` or more, by a model of the labelled ones among them."""
+    model, column = fit_quality(docs, labels), unused(docs, "score")
+    scored = annotate(docs, ["text"], lambda texts: [scores(texts, model)], f"`{column}` double")
+    return scored.where(F.col(column) >= KEEP).drop(column)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple[np.ndarray, np.ndarray]:

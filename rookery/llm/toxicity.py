@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.corpus import documents, map_columns
+from rookery.llm.corpus import annotate, documents, map_columns, unused
 from rookery.llm.training import EXAMPLES, fit, held_out
 from rookery.tables import read_table
 
@@ -127,6 +127,13 @@ def train(examples: list[tuple[int, Counter]], steps: int = STEPS) -> Severity:
     return model
 
 
+def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (documents) whose text isn't toxic, by a model of the labelled ones among them."""
+    model, column = fit_severity(docs, labels), unused(docs, "toxic")
+    marked = annotate(docs, ["text"], lambda texts: [[bool(model.exceed(words(t or ""))[0] > 0.5) for t in texts]], f"`{column}` boolean")
+    return marked.where(~F.col(column)).drop(column)
+
+
 def score(docs: DataFrame, model: Severity) -> DataFrame:
     """Score (id, text) rows: (id, severity, grade, toxic).
 
