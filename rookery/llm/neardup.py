@@ -126,13 +126,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # Equal sets are one class, represented by its smallest id.
     classes = settle(told.where("n > 0").groupBy(*same).agg(
         F.min("id").alias("rep"), F.any_value(F.struct("bands", "sketch")).alias("d")).select(*same, "rep", "d.*"), "classes")
-    buckets = classes.select("rep", "n", "sketch", F.explode("bands").alias("key"))
+    buckets = classes.select("rep", F.explode("bands").alias("key"))
     crowded = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     shared = settle(buckets.join(crowded, "key"), "buckets")
     # The member with the most company is the first centre: in a family of copies that is the text they come from.
     company = shared.groupBy("rep").agg(F.sum("crowd").alias("company"))
-    members = settle(shared.join(company, "rep").select(
-        "key", "company", F.struct("rep", "n", "sketch").alias("doc")), "members")
+    facts = company.join(classes, "rep").select("rep", "company", F.struct("rep", "n", "sketch").alias("doc"))
+    members = settle(shared.join(facts, "rep").select("key", "company", "doc"), "members")
 
     def may_link(x: Column, y: Column) -> Column:
         differ = sum(F.bit_count(F.get(x["sketch"], i).bitwiseXOR(F.get(y["sketch"], i))) for i in range(SKETCH))
