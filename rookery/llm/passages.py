@@ -111,26 +111,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "id", F.col("f.id").alias("source"), (F.col("f.at") - left).alias("start"), (F.col("f.at") + right).alias("end"))
     asked = settle(aligned.where(F.col("end") - F.col("start") > PASSAGE - SHINGLE).groupBy("id", "source").agg(
         F.min("start").alias("start"), F.max("end").alias("end")), "intervals")
-    touched = asked.select(F.explode(F.array("id", "source")).alias("id")).distinct()
-    texts = settle(docs.join(touched, "id", "left_semi"), "touched")
 
     def cut(parts):
         for ids, sources, starts, ends, texts in parts:
-            yield ids, sources, [shingles(t)[a:b].tobytes() for t, a, b in zip(texts, starts, ends)]
+            yield ids, sources, [shingles(t)[a:b].astype(np.uint32).tobytes() for t, a, b in zip(texts, starts, ends)]
 
     key = docs.schema["id"].dataType.simpleString()
-    regions = map_columns(asked.join(texts.toDF("source", "text"), "source").select("id", "source", "start", "end", "text"),
+    regions = map_columns(asked.join(docs.toDF("source", "text"), "source").select("id", "source", "start", "end", "text"),
                           cut, f"id {key}, source {key}, region binary")
     # A document's regions are at most as long as its own windows, so a group is bounded by one text.
-    whole = regions.groupBy("id").agg(F.collect_list(F.struct("source", "region")).alias("regions")).join(texts, "id").select("id", "text", "regions")
+    whole = regions.groupBy("id").agg(F.collect_list(F.struct("source", "region")).alias("regions")).join(docs, "id").select("id", "text", "regions")
 
     def compare(parts):
         for ids, texts, regions in parts:
             rows = []
             for key, text, others in zip(ids, texts, regions):
-                own, merged = shingles(text), []
+                own, merged = shingles(text).astype(np.uint32), []
                 for start, end, source in sorted((a, b, o["source"]) for o in others
-                                                 for a, b in shared_runs(own, np.frombuffer(o["region"], np.uint64))):
+                                                 for a, b in shared_runs(own, np.frombuffer(o["region"], np.uint32))):
                     if merged and start < merged[-1][2]:
                         merged[-1][2:] = max(end, merged[-1][2]), min(source, merged[-1][3])
                     else:
