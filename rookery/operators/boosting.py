@@ -54,6 +54,8 @@ DIRECT_REDUCE = 64
 # Training rows per partition of the cached state: each level pass is one task
 # per partition, so small data gets few tasks and large data stays spread.
 ROWS_PER_PARTITION = 1_000_000
+# Rows that a model fitted in one task learns from at most.
+MAX_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -729,35 +731,60 @@ def fit_many(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], fe
     return trainer.models
 
 
-def fit_concurrent(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], streams: int | None = None,
-                   **kw) -> list[BoostedModel]:
-    """Train many models as several concurrent ``fit_many`` streams.
+def fit_local(spec: TrainSpec, cuts: list[np.ndarray], n_bins: int, feature_names: list[str], vocabulary: list[str] | None,
+              rows: tuple[np.ndarray, ...]) -> BoostedModel:
+    """Grow one model from binned rows (bins, label, weight, row id) in this process."""
+    bins, y, w, rid = rows
+    trainer = Trainer([spec], cuts, n_bins, feature_names, vocabulary)
+    margin = np.full((len(y), NUM_CLASS), float(spec.params.base_score))
+    for rnd in range(trainer.rounds):
+        trainer.begin_round(rnd)
+        while (request := trainer.request()) is not None:
+            trainer.apply(local_histograms(request, bins, margin, y, w, rid))
+        for k, tree in enumerate(trainer.end_round()[0]):
+            margin[:, k] += predict_tree_bins(tree, bins, n_bins - 1)
+        trainer.jobs[0]["pending"] = []  # folded into the margins
+    return trainer.models[0]
 
-    Each stream is a driver thread whose Spark jobs run alongside the others',
-    so a search's models do not wait on each other's level passes.  Models are
-    assigned to streams by estimated cost (rounds times depth), longest first.
+
+def fit_each(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], features_col: str = "features",
+             label_col: str = "target", weight_col: str | None = None, id_cols: list[str] | None = None,
+             vocabulary: list[str] | None = None, max_rows: int = MAX_ROWS) -> list[BoostedModel]:
+    """Train each model in a Spark task of its own, on at most ``max_rows`` rows.
+
+    Of more rows, those with the smallest hash of ``id_cols`` are taken.  The binned sample
+    goes to every task, and a model doesn't depend on how the input is partitioned.
     """
-    from concurrent.futures import ThreadPoolExecutor
-    if not specs:
-        return []
+    import pickle
     spark = df.sparkSession
-    # Twice the task slots: a stream spends much of each pass in driver-side planning.
-    streams = streams or max(1, min(len(specs), 2 * spark.sparkContext.defaultParallelism))
+    ship_package(spark)
+    n_bins = max(s.params.max_bin for s in specs) + 2
+    rid = F.xxhash64(*[F.col(c) for c in id_cols or [features_col]])
+    names = [features_col, label_col] + ([weight_col] if weight_col else [])
+    rows = df.select(rid.alias("rid"), *names).orderBy("rid", *names).limit(max_rows).toPandas()
+    x = np.array(rows[features_col].tolist(), float).reshape(len(rows), len(feature_names))
+    cuts, bins = [], np.full(x.shape, n_bins - 1, np.int32)
+    for i, column in enumerate(x.T):
+        known = column[~np.isnan(column)]
+        found = np.unique(np.quantile(known, np.arange(1, n_bins - 2) / (n_bins - 2), method="lower")) if len(known) else known
+        cuts.append(found[found > known.min()] if len(known) else found)
+        bins[~np.isnan(column), i] = np.searchsorted(cuts[i], known, side="right")
+    data = (bins, rows[label_col].to_numpy(np.int64), rows[weight_col].to_numpy(float) if weight_col else np.ones(len(rows)),
+            rows["rid"].to_numpy(np.int64))
+    shared = spark.sparkContext.broadcast(data)
+
+    def run(batches):
+        for batch in batches:
+            for at in batch.column("id").to_pylist():
+                model = fit_local(specs[at], cuts, n_bins, feature_names, vocabulary, shared.value)
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([pickle.dumps(model)])], names=["id", "model"])
+
+    # One model a task, the costliest first.
     order = sorted(range(len(specs)), key=lambda i: -specs[i].params.n_estimators * specs[i].params.max_depth)
-    loads = [0] * streams
-    groups: list[list[int]] = [[] for _ in range(streams)]
-    for i in order:
-        g = loads.index(min(loads))
-        groups[g].append(i)
-        loads[g] += specs[i].params.n_estimators * specs[i].params.max_depth
-    groups = [g for g in groups if g]
-    out: list[BoostedModel | None] = [None] * len(specs)
-    with ThreadPoolExecutor(max_workers=len(groups)) as pool:
-        futures = [(g, pool.submit(fit_many, df, [specs[i] for i in g], feature_names, **kw)) for g in groups]
-        for g, fut in futures:
-            for i, m in zip(g, fut.result()):
-                out[i] = m
-    return out
+    tasks = spark.createDataFrame(spark.sparkContext.parallelize([(i,) for i in order], len(order)), "id bigint")
+    fitted = {r.id: pickle.loads(r.model) for r in tasks.mapInArrow(run, "id bigint, model binary").collect()}
+    shared.destroy()
+    return [fitted[i] for i in range(len(specs))]
 
 
 def fit(df: DataFrame, params: BoostParams, feature_names: list[str], **kw) -> BoostedModel:

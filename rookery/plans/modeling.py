@@ -14,6 +14,7 @@ import logging
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ QUICK = bst.BoostParams()
 BEST = bst.BoostParams(n_estimators=384, max_depth=6, learning_rate=0.035596, subsample=0.790880,
                        colsample_bytree=0.788029, min_child_weight=1, gamma=0.844552, reg_alpha=5.599859,
                        reg_lambda=0.064961)
+# (min_child_weight, gamma, L2) that the quick model may take, from weak to strong.
+REGULARISATION = [(1, 0.0, 1.0), (5, 1.0, 5.0), (10, 2.0, 20.0), (10, 4.0, 100.0), (20, 8.0, 500.0)]
 SEARCH_TRIALS = 40
 SEARCH_SEED = 42
 TUNED_PARAMS = ["max_depth", "learning_rate", "n_estimators", "subsample", "colsample_bytree",
@@ -65,49 +68,43 @@ def _key(data_dir: str, spec: bst.TrainSpec, scope: str) -> tuple:
     return (os.path.abspath(data_dir), scope, spec.params, features, spec.weighted)
 
 
-def _bundle(spec: bst.TrainSpec) -> list[bst.TrainSpec]:
-    """Models worth training alongside ``spec`` because other jobs use them too.
-
-    They share every data pass, so the extra models cost little: the recorded
-    settings on the three feature sets, and the quick model with its
-    class-balanced twin.
-    """
-    if spec.params == BEST and not spec.weighted:
-        return [bst.TrainSpec(BEST, feature_indices(n)) for n in ("minimal", "engineered", "full")]
-    if spec.params == QUICK and spec.features == feature_indices("engineered"):
-        return [bst.TrainSpec(QUICK, spec.features), bst.TrainSpec(QUICK, spec.features, weighted=True)]
-    return [spec]
-
-
 def train(spark: SparkSession, data_dir: str, specs: list[bst.TrainSpec], rows: DataFrame | None = None,
-          scope: str = "train", concurrent: bool = False) -> list[bst.BoostedModel]:
-    """Fit (or reuse) one model per spec on the ``scope`` rows of ``model_rows``.
-
-    ``concurrent`` trains the missing models as parallel streams of jobs
-    instead of one shared stream (for many independent models).
-    """
-    n_asked = len(specs)
+          scope: str = "train") -> list[bst.BoostedModel]:
+    """Fit (or reuse) one model per spec on the ``scope`` rows of ``model_rows``, each in a task of its own."""
     keys = [_key(data_dir, s, scope) for s in specs]
-    if not concurrent:
-        wanted = {}
-        for s_ in specs:
-            for b in _bundle(s_):
-                wanted.setdefault(_key(data_dir, b, scope), b)
-        if any(k not in _MODELS for k in keys):
-            extra = [b for k, b in wanted.items() if k not in _MODELS and k not in keys]
-            specs = list(specs) + extra
-            keys = keys + [_key(data_dir, b, scope) for b in extra]
     missing = [i for i, k in enumerate(keys) if k not in _MODELS]
     if missing:
         rows = rows if rows is not None else model_rows(spark, data_dir)
-        fit_rows = rows.filter(F.col("split") == scope)
-        vocab = encode.category_vocabulary(rows.filter(F.col("split") == "train"))
-        fitter = bst.fit_concurrent if concurrent else bst.fit_many
-        models = fitter(fit_rows, [specs[i] for i in missing], FEATURES, weight_col="weight",
-                        id_cols=["game_id", "features", "target"], vocabulary=vocab)
+        vocab = encode.category_vocabulary(rows.filter(F.col("split").isin("train", "fit", "valid")))
+        models = bst.fit_each(rows.filter(F.col("split") == scope), [specs[i] for i in missing], FEATURES,
+                              weight_col="weight", id_cols=["game_id", "features", "target"], vocabulary=vocab)
         for i, m in zip(missing, models):
             _MODELS[keys[i]] = m
-    return [_MODELS[k] for k in keys[:n_asked]]
+    return [_MODELS[k] for k in keys]
+
+
+def validation_losses(models: list[bst.BoostedModel], valid: DataFrame) -> list[float]:
+    """Mean log loss of each model over ``valid``, scoring all models in one pass; infinite without rows."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                x = np.array(batch.column("features").to_pylist(), float)
+                y = np.array(batch.column("target").to_pylist())
+                sums = [float(-np.log(np.clip(m.predict_proba(x)[np.arange(len(y)), y], metrics.EPS, None)).sum()) for m in models]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(models)), pa.int32()), pa.array(sums),
+                                                  pa.array([len(y)] * len(models))], names=["model", "loss", "n"])
+
+    parts = valid.select("features", "target").mapInArrow(run, "model int, loss double, n bigint")
+    found = {r.model: r.loss / r.n for r in parts.groupBy("model").agg(F.sum("loss").alias("loss"), F.sum("n").alias("n")).collect()}
+    return [found.get(i, float("inf")) for i in range(len(models))]
+
+
+def quick_settings(spark: SparkSession, data_dir: str) -> bst.BoostParams:
+    """The quick model's settings with the regularisation that does best on the validation split of the train rows."""
+    rows = validation_rows(spark, data_dir)
+    choices = [QUICK.with_(min_child_weight=w, gamma=g, reg_lambda=l) for w, g, l in REGULARISATION]
+    models = train(spark, data_dir, [bst.TrainSpec(p, feature_indices("engineered")) for p in choices], rows, scope="fit")
+    return choices[int(np.argmin(validation_losses(models, rows.filter(F.col("split") == "valid"))))]
 
 
 def score(model: bst.BoostedModel, rows: DataFrame) -> DataFrame:
@@ -121,14 +118,14 @@ def _test(rows: DataFrame) -> DataFrame:
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick model on the engineered features; test rows with class probabilities."""
     rows = model_rows(spark, data_dir)
-    (model,) = train(spark, data_dir, [bst.TrainSpec(QUICK, feature_indices("engineered"))], rows)
+    (model,) = train(spark, data_dir, [bst.TrainSpec(quick_settings(spark, data_dir), feature_indices("engineered"))], rows)
     return score(model, _test(rows))
 
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick model applied to every row, train and test."""
     rows = model_rows(spark, data_dir)
-    (model,) = train(spark, data_dir, [bst.TrainSpec(QUICK, feature_indices("engineered"))], rows)
+    (model,) = train(spark, data_dir, [bst.TrainSpec(quick_settings(spark, data_dir), feature_indices("engineered"))], rows)
     return score(model, rows)
 
 
@@ -136,8 +133,8 @@ def draw_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted against class-balanced quick models: accuracy, draw recall, draws predicted."""
     rows = model_rows(spark, data_dir)
     eng = feature_indices("engineered")
-    plain, balanced = train(spark, data_dir, [bst.TrainSpec(QUICK, eng), bst.TrainSpec(QUICK, eng, weighted=True)],
-                            rows)
+    quick = quick_settings(spark, data_dir)
+    plain, balanced = train(spark, data_dir, [bst.TrainSpec(quick, eng), bst.TrainSpec(quick, eng, weighted=True)], rows)
     parts = []
     for name, model in (("unweighted", plain), ("balanced", balanced)):
         scored = score(model, _test(rows))
@@ -183,17 +180,13 @@ def validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """40 seeded trials fitted together on 'fit' rows, each scored by log loss on 'valid' rows."""
+    """40 seeded trials, each fitted in its own task on 'fit' rows and scored by log loss on 'valid' rows."""
     rows = validation_rows(spark, data_dir)
     draws = search_space()
     eng = feature_indices("engineered")
     specs = [bst.TrainSpec(QUICK.with_(**d), eng) for d in draws]
-    models = train(spark, data_dir, specs, rows, scope="fit", concurrent=True)
-    valid = rows.filter(F.col("split") == "valid")
-    losses = []
-    for t, model in enumerate(models):
-        ll = metrics.log_loss(score(model, valid)).first()["log_loss"]
-        losses.append(float("inf") if ll is None else ll)
+    models = train(spark, data_dir, specs, rows, scope="fit")
+    losses = validation_losses(models, rows.filter(F.col("split") == "valid"))
     best = int(np.argmin(losses))
     out = [(t, d["max_depth"], d["learning_rate"], d["n_estimators"], d["subsample"], d["colsample_bytree"],
             d["min_child_weight"], d["gamma"], d["reg_alpha"], d["reg_lambda"], losses[t], t == best)
