@@ -143,4 +143,6 @@ def shap_values(model: BoostedModel, df: DataFrame, id_col: str = "game_id",
                 pa.array(np.repeat(margin, n_feat, axis=1).reshape(-1))],
                 names=[id_col, "class", "feature", "shap", "base_value", "margin"])
 
-    return df.select(id_col, features_col).mapInArrow(run, schema)
+    # Explaining a row costs far more than moving it.
+    rows = df.select(id_col, features_col).repartition(spark.sparkContext.defaultParallelism)
+    return rows.mapInArrow(run, schema)

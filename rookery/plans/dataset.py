@@ -56,9 +56,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-split rows with both sides' history columns (all intermediates kept)."""
     from rookery.operators import history as hist
     rows = split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    # Where the cut falls among equal rows, those before it come first.
+    rows = rows.withColumn("_late", (F.col("split") == "test").cast("int"))
     order = [c for c in rows.columns if c != "split"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return hist.history(rows, order, chunks=max(8, 4 * parts))
+    return hist.history(rows, order, chunks=max(8, 4 * parts)).drop("_late")
 
 
 _ID_COLS = ["game_id", "white", "black", "target"]

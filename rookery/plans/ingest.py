@@ -10,6 +10,7 @@ uninterrupted run would.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark import StorageLevel
@@ -128,9 +129,14 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_pgn_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the dump into games and moves Parquet tables; return the games written."""
+    """Stage the dump into games and moves Parquet tables; return the games written.
+
+    The numbers of games and moves are logged and written to ``report`` beside the tables.
+    """
     out = work_folder(spark, "ingest")
-    stage_pgn(spark, tables.pgn_lines(spark, data_dir), out)
+    done = stage_pgn(spark, tables.pgn_lines(spark, data_dir), out)
+    logging.getLogger(__name__).info("wrote %d games and %d moves to %s", done["games"], done["moves"], out)
+    spark.createDataFrame([(done["games"], done["moves"])], "games bigint, moves bigint").write.json(f"{out}/report")
     return read_staged_output(spark, out)[0]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +13,10 @@ from rookery.sources import snapshot
 
 
 def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Enriched games (persisted, as every star table derives from them) and the star tables."""
+    """Enriched games and the star tables; those that need no ply counts don't read the moves."""
     games = tables.staged_games(spark, data_dir)
     moves = tables.staged_moves(spark, data_dir)
-    enriched = enrich.enrich_games(games, moves).persist(StorageLevel.MEMORY_AND_DISK)
+    enriched = enrich.enrich_games(games, moves)
     return {
         "enriched": enriched,
         "dim_player": star.dim_player(enriched),
@@ -35,7 +34,6 @@ def publish_star(spark: SparkSession, data_dir: str, out: str, snapshot_root: st
         paths[name] = f"{out.rstrip('/')}/{name}"
         t[name].write.mode("overwrite").parquet(paths[name])
     paths["snapshot"] = snapshot.write_snapshot(t["enriched"], snapshot_root, ts)
-    t["enriched"].unpersist()
     return paths
 
 
