@@ -103,7 +103,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     those that share an id are one document.
     """
     docs = docs.toDF("id", "text").where("id is not null")
-    found = windows(docs)
+    found = settle(windows(docs), "windows")
     first = found.groupBy("signature").agg(F.min(F.struct("id", "at", "start", "end")).alias("f"), F.max("id").alias("last")).where("f.id < last")
     left = F.least(F.col("at") - F.col("start"), F.col("f.at") - F.col("f.start"))
     right = F.least(F.col("end") - F.col("at"), F.col("f.end") - F.col("f.at"))
