@@ -31,14 +31,14 @@ def dim_opening(games: DataFrame) -> DataFrame:
     return pairs.select("eco", "opening", opening_key(F.col("eco"), F.col("opening")).alias("opening_id"))
 
 
-def fact_game(enriched: DataFrame) -> DataFrame:
-    """One row per enriched game with hashed player and opening keys."""
+def fact_game(enriched: DataFrame, *more: str) -> DataFrame:
+    """One row per enriched game with hashed player and opening keys, and the columns named in ``more``."""
     return enriched.select(
         "game_id",
         player_key(F.col("white")).alias("white_player_id"),
         player_key(F.col("black")).alias("black_player_id"),
         opening_key(F.col("eco"), F.col("opening")).alias("opening_id"),
-        "white_elo", "black_elo", "elo_diff", "result", "game_category", "total_moves")
+        "white_elo", "black_elo", "elo_diff", "result", "game_category", "total_moves", *more)
 
 
 def star_join(fact: DataFrame, players: DataFrame, openings: DataFrame) -> DataFrame:

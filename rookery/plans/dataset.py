@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rookery import tables
 from rookery.operators import enrich, prepare
+from rookery.schemas import LABELLED_COLUMNS
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +55,16 @@ def baseline_higher_elo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-split rows with both sides' history columns (all intermediates kept)."""
+    return history_of(split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def history_of(rows: DataFrame) -> DataFrame:
+    """Both sides' history columns for given time-split rows."""
     from rookery.operators import history as hist
-    rows = split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     # Where the cut falls among equal rows, those before it come first.
     rows = rows.withColumn("_late", (F.col("split") == "test").cast("int"))
     order = [c for c in rows.columns if c != "split"]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return hist.history(rows, order, chunks=max(8, 4 * parts)).drop("_late")
 
 
@@ -100,7 +105,6 @@ HISTORY_COLUMNS = ["white_games_prior", "black_games_prior", "white_smoothed_win
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled, time-split rows with both sides' leakage-free history features."""
-    from rookery.schemas import LABELLED_COLUMNS
     return history(spark, data_dir).select(*LABELLED_COLUMNS, "split", *HISTORY_COLUMNS)
 
 
@@ -121,9 +125,14 @@ def one_hot_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full model rows: history features, row features, dummies and the feature vector."""
+    return features_of(split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def features_of(rows: DataFrame) -> DataFrame:
+    """Model rows of given time-split rows."""
     from rookery.operators import encode
-    rows = history_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return encode.feature_matrix(rows)
+    past = history_of(rows).select(*LABELLED_COLUMNS, "split", *HISTORY_COLUMNS)
+    return encode.feature_matrix(past.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,24 +18,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rookery import schemas, tables
-from rookery.session import path_exists, rename, work_folder
+from rookery.session import path_exists, publish, rename, work_folder
 from rookery.sources import pgn
 
 # Games per written games file, as in the staged layout the model code expects.
 GAMES_PER_FILE = 100_000
 
 
-def _publish(spark: SparkSession, df: DataFrame, out: str, name: str) -> None:
-    """Write ``df`` to ``out/name`` unless it exists, through a staging folder and a rename."""
-    final = f"{out}/{name}"
-    if path_exists(spark, final):
-        return
-    staging = f"{out}/_staging/{name.replace('/', '_')}-{uuid.uuid4().hex[:10]}"
-    df.write.mode("errorifexists").parquet(staging)
-    if not rename(spark, staging, final) and not path_exists(spark, final):
-        raise RuntimeError(f"could not publish {final}")
-
-
 def _units(files: list, units: int) -> list[tuple[list[str], int, int]]:
     """Group files (in name order) into runs; each run is (files, first id, last id)."""
     total = sum(f["total"] for f in files)
@@ -74,7 +63,7 @@ def stage_pgn(spark: SparkSession, lines: DataFrame, out: str, units: int = 8,
     # The shuffled, stripped lines feed both the index and the games of this run.
     prepared = pgn.prepare_lines(lines, range_lines).persist(StorageLevel.MEMORY_AND_DISK)
     if not path_exists(spark, index_path):
-        _publish(spark, pgn.numbering_index(prepared), out, "index")
+        publish(pgn.numbering_index(prepared), out, "index")
     index = spark.read.parquet(index_path)
     # One row per file (the dump's file list), in name order.
     files = (index.groupBy("source_file").agg(F.min("before").alias("file_offset"),
@@ -118,7 +107,9 @@ def stage_pgn(spark: SparkSession, lines: DataFrame, out: str, units: int = 8,
 
 
 def read_staged_output(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """The published games and moves tables of ``stage_pgn``."""
+    """The published games and moves tables of ``stage_pgn``; empty for a dump without lines."""
+    if not path_exists(spark, f"{out}/units"):
+        return spark.createDataFrame([], schemas.GAMES), spark.createDataFrame([], schemas.MOVES)
     games = spark.read.schema(schemas.GAMES).parquet(f"{out}/units/*/games")
     moves = spark.read.schema(schemas.MOVES).parquet(f"{out}/units/*/moves")
     return games, moves

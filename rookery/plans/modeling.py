@@ -4,14 +4,13 @@ Every model reads the 22-value feature vector of ``feature_matrix`` and may be
 restricted to a subset of it (the minimal, engineered or full set).  Models
 that can be trained together (the balanced and unweighted pair, the feature
 sets, the 40 search trials) share one sequence of data passes.  A fitted model
-is kept for the life of the Python process, keyed by data folder and
+is kept for the life of the Python process, keyed by the input tables and
 settings, so jobs that score with the same model do not train it again.
 """
 
 from __future__ import annotations
 
 import logging
-import os
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookery import tables
 from rookery.operators import boosting as bst
 from rookery.operators import encode, metrics, prepare, treeshap
 from rookery.operators.ordered import ordered_cut
 from rookery.plans import dataset
 from rookery.schemas import FEATURE_SETS, FEATURES, LABELLED_COLUMNS
-from rookery.session import work_folder
+from rookery.session import path_stamp, work_folder
+from rookery.sources import snapshot
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +51,11 @@ def feature_indices(name: str) -> list[int]:
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows with split, history, dummies, the feature vector and a balanced class weight."""
-    rows = dataset.features(spark, data_dir)
+    return weighted(dataset.features(spark, data_dir))
+
+
+def weighted(rows: DataFrame) -> DataFrame:
+    """Feature rows with the weight that balances their class among the train rows."""
     train = rows.filter(F.col("split") == "train")
     counts = train.groupBy("target").agg(F.count(F.lit(1)).alias("n_t"))
     whole = Window.partitionBy()
@@ -63,23 +66,23 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _key(data_dir: str, spec: bst.TrainSpec, scope: str) -> tuple:
-    features = tuple(spec.features) if spec.features is not None else tuple(range(len(FEATURES)))
-    return (os.path.abspath(data_dir), scope, spec.params, features, spec.weighted)
+def fit(rows: DataFrame, specs: list[bst.TrainSpec], scope: str = "train") -> list[bst.BoostedModel]:
+    """Fit one model per spec on the ``scope`` rows of ``rows``, each in a task of its own."""
+    vocab = encode.category_vocabulary(rows.filter(F.col("split").isin("train", "fit", "valid")))
+    return bst.fit_each(rows.filter(F.col("split") == scope), specs, FEATURES, weight_col="weight",
+                        id_cols=["game_id", "features", "target"], vocabulary=vocab)
 
 
 def train(spark: SparkSession, data_dir: str, specs: list[bst.TrainSpec], rows: DataFrame | None = None,
           scope: str = "train") -> list[bst.BoostedModel]:
-    """Fit (or reuse) one model per spec on the ``scope`` rows of ``model_rows``, each in a task of its own."""
-    keys = [_key(data_dir, s, scope) for s in specs]
+    """Fit one model per spec on the ``scope`` rows of ``model_rows``, or reuse it while the staged tables are unchanged."""
+    stamps = tuple(path_stamp(spark, f"{data_dir.rstrip('/')}/{name}.parquet") for name in ("staged_games", "staged_moves"))
+    keys = [(data_dir, stamps, scope, s.params, tuple(s.features or range(len(FEATURES))), s.weighted) for s in specs]
     missing = [i for i, k in enumerate(keys) if k not in _MODELS]
     if missing:
         rows = rows if rows is not None else model_rows(spark, data_dir)
-        vocab = encode.category_vocabulary(rows.filter(F.col("split").isin("train", "fit", "valid")))
-        models = bst.fit_each(rows.filter(F.col("split") == scope), [specs[i] for i in missing], FEATURES,
-                              weight_col="weight", id_cols=["game_id", "features", "target"], vocabulary=vocab)
-        for i, m in zip(missing, models):
-            _MODELS[keys[i]] = m
+        for i, model in zip(missing, fit(rows, [specs[i] for i in missing], scope)):
+            _MODELS[keys[i]] = model
     return [_MODELS[k] for k in keys]
 
 
@@ -232,46 +235,65 @@ def final_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = Non
     return model
 
 
-def outcome_model_report(spark: SparkSession, data_dir: str, out: str) -> dict:
-    """The whole training job, writing its artefacts under ``out``.
+def outcome_model_report(spark: SparkSession, snapshots: str, out: str) -> dict:
+    """The whole training job, writing its artefacts under the new folder ``out``.
 
-    Loads the newest feature snapshot (written here from the staged tables),
-    cleans and splits it, reports cleaning counts, class shares and both
-    baselines, fits the final model, reports test metrics, saves the model and
-    writes SHAP importance for a sample of test rows.
+    Loads the newest feature snapshot under ``snapshots`` (``FileNotFoundError`` without one), cleans
+    and splits its games, reports cleaning counts, class shares and both baselines, fits the final
+    model on the train rows, reports test metrics, saves the model and writes SHAP importance for a
+    sample of test rows.  Returns the ``report``, the ``scored`` test rows and the model ``rows``.
     """
-    from rookery.operators import enrich
-    from rookery.sources import snapshot
-    snap_root = f"{out}/analytics"
-    snapshot.write_snapshot(enrich.enrich_games(tables.staged_games(spark, data_dir),
-                                                tables.staged_moves(spark, data_dir)), snap_root)
-    enriched = snapshot.latest_snapshot(spark, snap_root)
-    labelled = prepare.labelled_games(enriched)
-    split = prepare.time_split(labelled.persist(StorageLevel.MEMORY_AND_DISK)).persist(StorageLevel.MEMORY_AND_DISK)
+    enriched = snapshot.latest_snapshot(spark, snapshots)
+    labelled = prepare.labelled_games(enriched).persist(StorageLevel.MEMORY_AND_DISK)
+    split = prepare.time_split(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = weighted(dataset.features_of(split))
+    (model,) = fit(rows, [bst.TrainSpec(BEST, feature_indices("full"))])
+    scored = score(model, _test(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     report = {
+        "model_path": f"{out}/model",
         "cleaning": prepare.cleaning_report(enriched, labelled).first().asDict(),
         "classes": [r.asDict() for r in prepare.class_distribution(labelled).collect()],
+        "train_rows": rows.filter(F.col("split") == "train").count(),
         "baseline_majority": prepare.baseline_majority(split).first().asDict(),
         "baseline_higher_elo": prepare.baseline_higher_elo(split).first().asDict(),
+        "test": {"accuracy": metrics.accuracy(scored).first().asDict(),
+                 "macro_f1": metrics.macro_f1(scored).first().asDict(),
+                 "log_loss": metrics.log_loss(scored).first().asDict(),
+                 "confusion": [r.asDict() for r in metrics.confusion_matrix(scored).collect()]},
     }
-    rows = model_rows(spark, data_dir)
-    model = final_model(spark, data_dir, rows)
-    scored = score(model, _test(rows)).persist(StorageLevel.MEMORY_AND_DISK)
-    report["test"] = {"accuracy": metrics.accuracy(scored).first().asDict(),
-                      "macro_f1": metrics.macro_f1(scored).first().asDict(),
-                      "log_loss": metrics.log_loss(scored).first().asDict(),
-                      "confusion": [r.asDict() for r in metrics.confusion_matrix(scored).collect()]}
     model.save(spark, f"{out}/model")
-    sample = explanation_sample(rows)
-    shap_importance_of(treeshap.shap_values(model, sample)).write.parquet(f"{out}/shap_importance")
-    report["model_path"] = f"{out}/model"
+    shap_importance_of(treeshap.shap_values(model, explanation_sample(rows))).write.parquet(f"{out}/shap_importance")
+    split.unpersist()
+    labelled.unpersist()
     log.info("outcome model report: %s", report)
-    return {"report": report, "scored": scored, "model": model}
+    return {"report": report, "scored": scored, "rows": rows}
 
 
-def train_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole training job; returns the test rows scored by the final model."""
-    return outcome_model_report(spark, data_dir, work_folder(spark, "outcome-model"))["scored"]
+CALIBRATION_BINS = 10
+
+
+def calibration(scored: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Mean predicted probability and observed share of each outcome per equal-width bin of its probability.
+
+    All bins are listed; an empty one has no mean and no share.
+    """
+    p = F.col("o.p")
+    cut = sum((F.when(p >= i / bins, 1).otherwise(0) for i in range(1, bins)), F.lit(0))
+    each = scored.select("target", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("outcome"), F.col(c).alias("p")) for k, c in enumerate(("p_white", "p_black", "p_draw"))])).alias("o"))
+    found = each.groupBy(F.col("o.outcome").alias("outcome"), cut.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(p).alias("mean_predicted"),
+        F.avg((F.col("target") == F.col("o.outcome")).cast("double")).alias("observed_share"))
+    every = scored.sparkSession.range(3 * bins).select(F.floor(F.col("id") / bins).cast("int").alias("outcome"),
+                                                       (F.col("id") % bins).cast("int").alias("bin"))
+    return every.join(found, ["outcome", "bin"], "left").select(
+        "outcome", "bin", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "mean_predicted", "observed_share")
+
+
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the final model on the test rows."""
+    rows = model_rows(spark, data_dir)
+    return calibration(score(final_model(spark, data_dir, rows), _test(rows)))
 
 
 PARAM_DECIMALS = 6

@@ -27,12 +27,12 @@ def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def publish_star(spark: SparkSession, data_dir: str, out: str, snapshot_root: str, ts=None) -> dict[str, str]:
-    """Write dim_player, dim_opening, fact_game and fact_moves (replacing them) and a new snapshot."""
+    """Write dim_player, dim_opening, fact_game and fact_moves as new folders of ``out``, and a new snapshot."""
     t = star_tables(spark, data_dir)
     paths = {}
     for name in ("dim_player", "dim_opening", "fact_game", "fact_moves"):
         paths[name] = f"{out.rstrip('/')}/{name}"
-        t[name].write.mode("overwrite").parquet(paths[name])
+        t[name].write.parquet(paths[name])
     paths["snapshot"] = snapshot.write_snapshot(t["enriched"], snapshot_root, ts)
     return paths
 

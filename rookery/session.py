@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "rookery", shuffle_partitions: int = 8,
@@ -60,14 +60,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's FileSystem so any store works."""
     jvm = spark._jvm
@@ -86,11 +78,6 @@ def list_dirs(spark: SparkSession, root: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_fs_path(path), exist_ok=True)
-
-
 def _fs(spark: SparkSession, path: str):
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
@@ -106,6 +93,25 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def publish(df: DataFrame, out: str, name: str) -> None:
+    """Write ``df`` to the folder ``out/name`` unless that exists, through a staging folder and a rename."""
+    spark = df.sparkSession
+    final = f"{out}/{name}"
+    if path_exists(spark, final):
+        return
+    staging = f"{out}/_staging/{name.replace('/', '_')}-{uuid.uuid4().hex[:10]}"
+    df.write.mode("errorifexists").parquet(staging)
+    if not rename(spark, staging, final) and not path_exists(spark, final):
+        raise RuntimeError(f"could not publish {final}")
+
+
+def path_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Modification time, total length and number of files of a table, to tell whether it has changed."""
+    fs, hpath = _fs(spark, path)
+    content = fs.getContentSummary(hpath)
+    return fs.getFileStatus(hpath).getModificationTime(), content.getLength(), content.getFileCount()
+
+
 _SHIPPED: set = set()
 
 

@@ -2,14 +2,15 @@
 
 Older chunks store ``clock`` as seconds (double) and have no ``ply`` column;
 newer ones store clock text and ``ply``.  Parquet cannot read such chunks under
-one schema, so chunk files are grouped by their footer schema, each group is
-read on its own and cast to the declared schema, and the groups are unioned.
+one schema, so the files are read in groups whose schemas can be merged; each
+group is cast to the declared schema, and the groups are unioned.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,19 +19,21 @@ from rookery import schemas
 
 
 def _files(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.isFile(hpath):
-        return [str(hpath)]
-    out = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        p = it.next().getPath()
-        name = p.getName()
-        if name.endswith(".parquet") and not name.startswith(("_", ".")):
-            out.append(str(p))
-    return sorted(out)
+    """Parquet files under ``path``, in name order; Spark lists them without reading their content."""
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+             .load(path).select("path"))
+    return sorted(r.path for r in found.collect())
+
+
+def _mergeable(spark: SparkSession, files: list[str]) -> list[DataFrame]:
+    """Read ``files`` as few tables: Spark merges the footers' schemas in its tasks, and where types differ the list is halved."""
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(*files)]
+    except Py4JJavaError as error:
+        if len(files) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+    half = len(files) // 2
+    return _mergeable(spark, files[:half]) + _mergeable(spark, files[half:])
 
 
 def _seconds_to_text(seconds: Column) -> Column:
@@ -38,17 +41,24 @@ def _seconds_to_text(seconds: Column) -> Column:
     return F.when(seconds.isNotNull(), F.format_string("%d:%02d:%02d", F.floor(s / 3600), F.floor(s / 60) % 60, s % 60))
 
 
+def _with_ply(df: DataFrame) -> DataFrame:
+    """Give rows of chunks without ``ply`` their position among the rows of their game, as stored."""
+    kept = df.filter(F.col("ply").isNotNull()) if "ply" in df.columns else None
+    rows = df if kept is None else df.filter(F.col("ply").isNull()).drop("ply")
+    stored = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    order = Window.partitionBy("game_id").orderBy("_file", "_row")
+    numbered = stored.withColumn("ply", F.row_number().over(order)).drop("_file", "_row")
+    return numbered if kept is None else kept.unionByName(numbered)
+
+
 def _conform(df: DataFrame, target: T.StructType) -> DataFrame:
-    if "ply" in target.fieldNames() and "ply" not in df.columns and "game_id" in df.columns:
-        # Chunks without ``ply`` keep each game's plies in row order; number them from it.
-        df = df.withColumn("_m", F.monotonically_increasing_id())
-        w = Window.partitionBy("game_id").orderBy("_m")
-        df = df.withColumn("ply", F.row_number().over(w).cast("int")).drop("_m")
+    if "ply" in target.fieldNames():
+        df = _with_ply(df)
     cols = []
     for f in target.fields:
         if f.name not in df.columns:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif f.name == "clock" and isinstance(df.schema[f.name].dataType, (T.DoubleType, T.FloatType)):
+        elif f.name == "clock" and isinstance(df.schema[f.name].dataType, T.NumericType):
             cols.append(_seconds_to_text(F.col("clock")).alias("clock"))
         else:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
@@ -57,13 +67,10 @@ def _conform(df: DataFrame, target: T.StructType) -> DataFrame:
 
 def read_chunks(spark: SparkSession, path: str, target: T.StructType) -> DataFrame:
     """Read every chunk under ``path`` and conform it to ``target``."""
-    groups: dict[str, list[str]] = {}
-    for f in _files(spark, path):
-        key = spark.read.parquet(f).schema.json()
-        groups.setdefault(key, []).append(f)
-    if not groups:
+    files = _files(spark, path)
+    if not files:
         return spark.createDataFrame([], target)
-    return reduce(DataFrame.unionByName, [_conform(spark.read.parquet(*files), target) for files in groups.values()])
+    return reduce(DataFrame.unionByName, [_conform(df, target) for df in _mergeable(spark, files)])
 
 
 def read_staged(spark: SparkSession, games_path: str, moves_path: str) -> tuple[DataFrame, DataFrame]:
