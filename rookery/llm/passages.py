@@ -7,6 +7,11 @@ compact window that stands for all subsequences with one signature, and those sh
 a passage are never visited.  Documents with windows of one signature may share a passage
 around it.  The windows of each hash function are joined on signatures, their intervals are
 aligned and merged per pair of documents, and what they cover is confirmed on the words.
+
+All windows of a signature are compared with its first holder only, which may share no more
+than a common line with them.  Where a signature has other holders too, every stretch of the
+shortest length around it is therefore linked once more, by all its words and by its two ends.
+A stretch's first holder has the whole stretch, so no exact passage depends on who else has a line of it.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookery.llm.corpus import annotate, documents, map_columns, settle, unused
@@ -80,6 +85,46 @@ def windows(docs: DataFrame) -> DataFrame:
     return map_columns(docs, run, f"signature bigint, id {docs.schema[0].dataType.simpleString()}, at int, start int, end int")
 
 
+def stretches(docs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Stretches of ``PASSAGE`` words around (id, at, start, end) windows: (ends, whole, id, at).
+
+    ``whole`` tells all shingles, ``ends`` the first and last, which edits between them don't change.
+    A text that repeats a stretch has it once.
+    """
+    span = PASSAGE - SHINGLE + 1
+
+    def run(parts):
+        for ids, texts, found in parts:
+            ends, wholes, owners, places = [], [], [], []
+            for key, text, each in zip(ids, texts, found):
+                plain = shingles(text)
+                n = len(plain) - span + 1
+                if n < 1:
+                    continue
+                at, start, end = np.array([(w["at"], w["start"], w["end"]) for w in each]).T
+                edges = np.zeros(n + 1, np.int64)
+                np.add.at(edges, np.clip(np.maximum(start, at - span + 1), 0, n), 1)
+                np.add.at(edges, np.clip(np.minimum(at, end - span) + 1, 0, n), -1)
+                chosen = np.flatnonzero(edges.cumsum()[:n])
+                whole, width = plain, 1
+                while width < span:  # two overlapping halves tell a stretch
+                    step = min(width, span - width)
+                    whole, width = mix(whole[:-step] + mix(whole[step:])), width + step
+                whole = whole[chosen]
+                _, once = np.unique(whole, return_index=True)
+                chosen = chosen[once]
+                ends.append(mix(plain[chosen] + mix(plain[chosen + span - 1])))
+                wholes.append(whole[once])
+                owners += [key] * len(chosen)
+                places.append(chosen)
+            if ends:
+                yield np.concatenate(ends).view(np.int64), np.concatenate(wholes).view(np.int64), owners, np.concatenate(places).astype(np.int32)
+
+    grouped = crowded.groupBy("id").agg(F.collect_list(F.struct("at", "start", "end")).alias("found"))
+    return map_columns(docs.join(grouped, "id").select("id", "text", "found"), run,
+                       f"ends bigint, whole bigint, id {docs.schema['id'].dataType.simpleString()}, at int")
+
+
 def shared_runs(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     """Word ranges of at least ``PASSAGE`` words in ``own`` (shingles) whose shingles ``other`` mostly has."""
     same = np.concatenate([[False], np.isin(own, other), [False]])
@@ -104,12 +149,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.toDF("id", "text").where("id is not null")
     found = settle(windows(docs), "windows")
-    first = found.groupBy("signature").agg(F.min(F.struct("id", "at", "start", "end")).alias("f"), F.max("id").alias("last")).where("f.id < last")
+    first = found.groupBy("signature").agg(F.min(F.struct("id", "at", "start", "end")).alias("f"), F.max("id").alias("last"),
+                                       F.count(F.lit(1)).alias("holders")).where("f.id < last")
     left = F.least(F.col("at") - F.col("start"), F.col("f.at") - F.col("f.start"))
     right = F.least(F.col("end") - F.col("at"), F.col("f.end") - F.col("f.at"))
     aligned = found.join(first, "signature").where(F.col("id") != F.col("f.id")).select(
         "id", F.col("f.id").alias("source"), (F.col("f.at") - left).alias("start"), (F.col("f.at") + right).alias("end"))
-    asked = settle(aligned.where(F.col("end") - F.col("start") > PASSAGE - SHINGLE).groupBy("id", "source").agg(
+    crowded = found.join(first.where("holders > 2").select("signature"), "signature", "left_semi")
+    # A text has a stretch once among its many, so even one that all texts have is a small share of the rows.
+    first_with = lambda *same: F.min(F.struct("id", "at")).over(Window.partitionBy(*same))
+    again = stretches(docs, crowded).repartition("ends").withColumn("exact", first_with("ends", "whole")).withColumn("near", first_with("ends"))
+    linked = again.select("id", F.explode(F.array_distinct(F.array("exact", "near"))).alias("f")).where(F.col("id") != F.col("f.id")).select(
+        "id", F.col("f.id").alias("source"), F.col("f.at").alias("start"), (F.col("f.at") + PASSAGE - SHINGLE + 1).alias("end"))
+    asked = settle(aligned.where(F.col("end") - F.col("start") > PASSAGE - SHINGLE).union(linked).groupBy("id", "source").agg(
         F.min("start").alias("start"), F.max("end").alias("end")), "intervals")
 
     def cut(parts):

@@ -83,3 +83,18 @@ def test_repeated_passages_are_cut(make_docs):
     assert rows[1].text == " ".join(own[1]) and rows[1].n_chars == len(rows[1].text)
     assert rows[2].text == " ".join(own[2]) and rows[0].text == " ".join(texts[0]) and rows[7].text is None
     assert remove_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_around_a_common_line_are_found(make_docs):
+    pick = random.Random(8)
+    texts, want = {}, set()
+    for i in range(0, 60, 3):
+        line, before, after = prose(pick, 45), prose(pick, 6), prose(pick, 7)
+        passage = before + line + after
+        near = before + line[:20] + ["edited"] + line[21:] + after
+        texts[i] = prose(pick, 30) + line + prose(pick, 30)  # the first holder has the line only
+        texts[i + 1] = prose(pick, 40) + passage + prose(pick, 20)
+        texts[i + 2] = prose(pick, 10) + (near if i % 2 else passage) + prose(pick, 50)
+        want.add((i + 2, 10, 68, i + 1))
+    docs = make_docs({i: " ".join(t) for i, t in texts.items()}).select("doc_id", "text")
+    assert {(r.id, r.start, r.end, r.source) for r in repeated_passages(docs).collect()} == want
