@@ -3,8 +3,9 @@
 Centroids are fitted on a bounded sample, and large clusters are split so that lists have
 similar lengths.  A graph of near centroids is searched in memory to place vectors and queries.
 A vector near a border is stored in all lists whose centroids are nearly as close as its nearest
-one.  A query searches only lists whose centroids are within a ratio of its nearest one's distance,
-and compares the original vectors there.
+one.  A query searches the nearest lists until they hold several times the vectors it asks for, beyond
+them only lists whose centroids are within a ratio of its nearest one's distance, and compares the
+original vectors there.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ LINKS, BEAM = 24, 64
 COPIES, BORDER = 4, 1.1
 #: Lists that a query searches at most, and how much further than the nearest their centroids may be.
 LISTS, RATIO = 48, 1.6
+#: Distinct vectors that a query is compared with at least, for each match asked for, whatever lists that takes.
+ENOUGH = 10
 
 
 class Centroids:
@@ -118,17 +121,32 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, top: int) -> Data
         return best(base.select(F.col("id").alias("query"), "id", F.col("square").alias("score")), top)
     graph = Centroids(np.array(points))
 
-    def place(limit: int, ratio: float, query: bool):
-        def run(parts):
-            for keys, rows in parts:
-                lists, far = graph.nearest(lifted(rows, query))
-                row, at = np.nonzero(far[:, :limit] <= ratio * far[:, :1] + 1e-9)
-                yield lists[row, at], [keys[i] for i in row], [rows[i] for i in row]
-        return run
-
-    stored = map_columns(base.select("id", "v"), place(COPIES, BORDER, False), "list bigint, id bigint, v binary")
-    asked = map_columns(read(queries).select("id", "v"), place(LISTS, RATIO, True), "list bigint, id bigint, v binary")
-    found = search(settle(stored, "postings"), asked.withColumn("least", F.lit(float("-inf"))), top, "f8")
+    def store(parts):
+        for keys, rows in parts:
+            lists, far = graph.nearest(lifted(rows))
+            row, at = np.nonzero(far[:, :COPIES] <= BORDER * far[:, :1] + 1e-9)
+            yield lists[row, at], [keys[i] for i in row], [rows[i] for i in row], at == 0
+
+    stored = settle(map_columns(base.select("id", "v"), store, "list bigint, id bigint, v binary, home boolean"), "postings")
+    # Each vector counts in its nearest list only, and equal ones count once.
+    sizes = np.zeros(len(points), int)
+    for r in stored.where("home").groupBy("list").agg(F.countDistinct("v").alias("n")).collect():
+        sizes[r["list"]] = r["n"]
+    enough = min(ENOUGH * top, int(sizes.sum()))
+    # So many lists hold enough even if they are the smallest ones.
+    beam = max(BEAM, int(np.searchsorted(np.sort(sizes).cumsum(), enough)) + 1)
+
+    def ask(parts):
+        for keys, rows in parts:
+            lists, far = graph.nearest(lifted(rows, True), beam)
+            near = far <= RATIO * far[:, :1] + 1e-9
+            near[:, LISTS:] = False
+            before = sizes[lists].cumsum(axis=1) - sizes[lists]
+            row, at = np.nonzero(near | (before < enough))
+            yield lists[row, at], [keys[i] for i in row], [rows[i] for i in row]
+
+    asked = map_columns(read(queries).select("id", "v"), ask, "list bigint, id bigint, v binary")
+    found = search(stored.drop("home"), asked.withColumn("least", F.lit(float("-inf"))), top, "f8")
     return best(found.groupBy("query", "id").agg(F.max("score").alias("score")), top)
 
 

@@ -47,3 +47,11 @@ def test_approximate_search(vectors):
     assert set(got) == set(want)
     assert np.mean([len(set(got[q]) & set(want[q])) / 10 for q in want]) >= 0.9
     assert nearest_neighbours(df.limit(0), df.limit(0), 10).count() == 0
+
+
+def test_small_far_groups_get_all_their_matches(spark):
+    rng = np.random.default_rng(5)
+    v = np.repeat(10 * rng.normal(size=(18, 16)), 100, axis=0) + 0.001 * rng.normal(size=(1800, 16))
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id bigint, embedding array<double>")
+    got = ranked(nearest_neighbours(df, df.where("vec_id % 100 = 0"), 150).collect())
+    assert len(got) == 18 and all(len(ids) == 150 for ids in got.values())
