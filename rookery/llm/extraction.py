@@ -3,13 +3,14 @@
 The standard library's parser streams a page's events.  They become lines, one a block
 element, outside of elements that their name, role or class marks as page furniture.  Each
 line's ratio of text to tags is smoothed by a Gaussian over its neighbours, two clusters
-of ratios give a threshold, and the page's regions that hold a line above it are content.
-A chosen region is kept whole, short paragraphs too.
+of ratios give a threshold, and the regions that hold a line above it show which element contains
+the content.  All of that element is kept, short paragraphs and sections too, but for menus.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -41,86 +42,122 @@ REACH, WIDTH = 3, 1.0
 _KERNEL = np.exp(-np.arange(-REACH, REACH + 1) ** 2 / (2 * WIDTH ** 2))
 
 
+_CELLS = frozenset(["td", "th", "caption", "table"])
+_GROUPS = ("tbody", "thead", "tfoot")
+#: Class words of reader comments, which can be longer than the article.
+READERS = frozenset("comment comments disqus replies respond".split())
+
 def is_furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-    """Whether an element is part of the page around the article."""
+    """Whether an element is part of the page around the article by its name, role or style, or holds reader comments."""
     if tag in FURNITURE:
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main"):
         return False
-    marks: set[str] = set()
     for name, value in attributes:
         if name == "hidden" or name == "role" and value in ROLES:
             return True
         if name == "style" and value and "display:none" in value.replace(" ", ""):
             return True
-        if name in ("class", "id") and value:
-            marks.update(w.lower() for w in _WORD.findall(value))
+        if name in ("class", "id") and value and not READERS.isdisjoint(value.lower().split()):
+            return True
+    return False
+
+
+def is_marked(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    """Whether a word in an element's class or id names a part of the page around the article."""
+    if not attributes or tag in ("html", "body", "main"):
+        return False
+    marks = {w.lower() for name, value in attributes if name in ("class", "id") and value for w in _WORD.findall(value)}
     found = marks & MARKS
     return bool(found) and not (marks & OWN and found <= {"header", "footer"})
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines: their text, how many tags they hold, and their region."""
+    """Collects a page's lines: their text, how many tags they hold, their region, and their links if they hold nothing else."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
-        self.tags = self.regions = 0
-        self.skipped, self.depth = "", 0
-        self.open: list[tuple[str, int]] = [("", 0)]
+        self.tags = self.links = 0
+        self.plain = False
+        #: Of each region, the element that it is and the region around it.
+        self.regions: list[tuple[str, int]] = [("", 0)]
+        #: Open elements: name, region, and where the furniture around them begins; no place if nothing can show it.
+        self.open: list[tuple[str, int, tuple | None]] = [("", 0, None)]
+        self.count: Counter[str] = Counter()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][1]))
-            self.tags = 0
+            self.lines.append((text, self.tags, self.open[-1][1], 0 if self.plain else self.links))
+            self.tags = self.links = 0
+            self.plain = False
         self.parts.clear()
 
+    def find(self, tags, stops) -> int:
+        """Place of the innermost open element of these names, 0 if there is none before one of ``stops``."""
+        if any(self.count[t] for t in tags):
+            for i in range(len(self.open) - 1, 0, -1):
+                if self.open[i][0] in tags:
+                    return i
+                if self.open[i][0] in stops:
+                    break
+        return 0
+
+    def close_to(self, at: int) -> None:
+        self.count.subtract(e[0] for e in self.open[at:])
+        del self.open[at:]
+
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
-            self.depth += tag == self.skipped
-            return
-        if tag in BLOCKS:
+        if tag in BLOCKS and not self.open[-1][2]:
             self.end_line()
-        elif tag == "br":
-            self.parts.append(" ")
-        self.tags += 1
-        if tag not in VOID and is_furniture(tag, attrs):
-            self.skipped, self.depth = tag, 1
-        elif tag in REGIONS:
-            # An article is one region, with all that it holds.
-            whole = self.open[-1][0] in ("article", "main") and tag != "article"
-            if not whole:
-                self.regions += 1
-            self.open.append((self.open[-1][0] if whole else tag, self.open[-1][1] if whole else self.regions))
+        _, region, hidden = self.open[-1]
+        if hidden is None:
+            if tag == "br":
+                self.parts.append(" ")
+            self.tags += 1
+        if tag in VOID:
+            return
+        kind = self.regions[region][0]
+        if hidden != () and is_furniture(tag, attrs):
+            hidden = ()
+        elif hidden is None and is_marked(tag, attrs):
+            hidden = ()
+        # An article is one region, with all that it holds.
+        if hidden is None and tag in REGIONS and (kind not in ("article", "main") or tag == "article"):
+            self.regions.append((tag, region))
+            region = len(self.regions) - 1
+        self.links += tag == "a" and hidden is None
+        self.open.append((tag, region, hidden))
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
             self.handle_starttag(tag, attrs)
-        elif not self.skipped:  # browsers ignore the slash of other elements, but an empty one is meant
+        elif self.open[-1][2] is None:  # browsers ignore the slash of other elements, but an empty one is meant
             self.tags += 1
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
-        self.tags += 1
-        if tag in BLOCKS:
-            self.end_line()
-            if tag in REGIONS and len(self.open) > 1:
-                self.open.pop()
+        stops = BLOCKS if tag not in BLOCKS else {"table"} if tag in _CELLS or tag in ("tr", *_GROUPS) else _CELLS
+        at = 0 if tag in ("html", "body") else self.find((tag,), stops)
+        if (self.open[at] if at else self.open[-1])[2] is None:
+            self.tags += 1
+            if tag in BLOCKS:
+                self.end_line()
+        if at:
+            self.close_to(at)
 
     def handle_data(self, data):
-        if not self.skipped:
+        hidden = self.open[-1][2]
+        if hidden is None:
             self.parts.append(data)
+            self.plain = self.plain or not self.count["a"] and any(map(str.isalnum, data))
 
 
-def content_regions(lines: list[tuple[str, int, int]]) -> set[int]:
+def high_regions(lines: list[tuple[str, int, int, int]]) -> set[int]:
     """Regions with a line in the upper of two clusters of smoothed text-to-tag ratios."""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    ratio = np.array([len(line[0]) / max(1, line[1]) for line in lines])
     weight = np.convolve(np.ones(len(ratio)), _KERNEL)[REACH:-REACH]
     smooth = np.convolve(ratio, _KERNEL)[REACH:-REACH] / weight
     cut = (smooth.min() + smooth.max()) / 2
@@ -132,7 +169,32 @@ def content_regions(lines: list[tuple[str, int, int]]) -> set[int]:
         if moved == cut:
             break
         cut = moved
-    return {region for (_, _, region), high in zip(lines, smooth >= cut) if high}
+    return {line[2] for line, high in zip(lines, smooth >= cut) if high}
+
+
+def content_regions(lines: list[tuple[str, int, int, int]], regions: list[tuple[str, int]]) -> set[int]:
+    """Regions in the element around all high ones, without those that are only a list of links."""
+    high = high_regions(lines)
+    single = sum(kind == "article" for kind, _ in regions) == 1
+
+    def above(region: int) -> list[int]:
+        """The regions from the page down to the one around ``region``; a single article needs none around it."""
+        kind, around = regions[region]
+        at = region if kind in ("", "body", "main") or kind == "article" and single else around
+        path = [at]
+        while at:
+            at = regions[at][1]
+            path.append(at)
+        return path[::-1]
+
+    shared = [same[0] for same in zip(*map(above, high)) if len(set(same)) == 1][-1]
+    inside = [region == shared for region in range(len(regions))]
+    for region in range(1, len(regions)):  # a region comes after the one around it
+        inside[region] |= inside[regions[region][1]]
+    links: dict[int, list[int]] = {}
+    for _, _, region, n in lines:
+        links.setdefault(region, []).append(n)
+    return {region for region, n in links.items() if inside[region] and (region in high or not all(n) or sum(n) < 2)}
 
 
 def main_text(html: str | None) -> str:
@@ -143,9 +205,9 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    regions = {region for _, _, region in parser.lines}
-    chosen = content_regions(parser.lines) if len(regions) > 1 else regions
-    return "\n\n".join(text for text, _, region in parser.lines if region in chosen)
+    regions = {line[2] for line in parser.lines}
+    chosen = content_regions(parser.lines, parser.regions) if len(regions) > 1 else regions
+    return "\n\n".join(line[0] for line in parser.lines if line[2] in chosen)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -60,3 +60,14 @@ def test_main_text(spark):
     assert main_text("<article><h1>A</h1><p>b<div class=ad>buy</div></article>") == "A\n\nb"
     df = spark.createDataFrame([(1, None), (2, ""), (3, page), (3, page), (4, "<" * 50), (5, "plain")], "page_id int, html string")
     assert [r.text for r in extract(df).orderBy("id").collect()][:4] == ["", "", want, want]
+
+
+def test_short_sections_of_an_article_stay():
+    long, short = "A long paragraph of the article. " * 12, "A short paragraph of the same article."
+    for inner in ("section", "div"):
+        part = lambda text, n: f"<{inner}>" + f"<p>{text}</p>" * n + f"</{inner}>"
+        page = f"<body><div><a href=a>One</a> <a href=b>Two</a></div><div>{part(long, 5)}{part(short, 8)}</div></body>"
+        assert main_text(page) == "\n\n".join([long.strip()] * 5 + [short] * 8)
+        page = f"<body><div>{f'<p>{long}</p>' * 5}{part(short, 3)}</div></body>"
+        assert main_text(page) == "\n\n".join([long.strip()] * 5 + [short] * 3)
+    assert main_text(f"<main><article><p>{long}</article><article><p>{short}</article></main>") == f"{long.strip()}\n\n{short}"
