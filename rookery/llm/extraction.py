@@ -42,10 +42,18 @@ REACH, WIDTH = 3, 1.0
 _KERNEL = np.exp(-np.arange(-REACH, REACH + 1) ** 2 / (2 * WIDTH ** 2))
 
 
-_CELLS = frozenset(["td", "th", "caption", "table"])
-_GROUPS = ("tbody", "thead", "tfoot")
 #: Class words of reader comments, which can be longer than the article.
 READERS = frozenset("comment comments disqus replies respond".split())
+#: What a start tag ends if it is still open, and the elements beyond which it ends nothing.
+_CELLS = frozenset(["td", "th", "caption", "table"])
+_LISTS = frozenset(["ul", "ol", "menu"]) | _CELLS
+_GROUPS = ("tbody", "thead", "tfoot")
+ENDS = {t: (("p",), _CELLS) for t in BLOCKS - _CELLS - {"body", "html", "tr", "legend", "option", "optgroup", *_GROUPS} | {"table"}}
+SIBLINGS = ({"li": (("li",), _LISTS), "a": (("a",), BLOCKS), "tr": (("tr",), {"table"})}
+            | dict.fromkeys(("dt", "dd"), (("dt", "dd"), {"dl"} | _CELLS))
+            | dict.fromkeys(("td", "th"), (("td", "th"), {"tr", "table"}))
+            | dict.fromkeys(_GROUPS, (("tr", *_GROUPS), {"table"})))
+
 
 def is_furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     """Whether an element is part of the page around the article by its name, role or style, or holds reader comments."""
@@ -73,10 +81,14 @@ def is_marked(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines: their text, how many tags they hold, their region, and their links if they hold nothing else."""
+    """Collects a page's lines: their text, how many tags they hold, their region, and their links if they hold nothing else.
+
+    ``wrappers`` are places of elements that are shown whatever their class says.
+    """
 
-    def __init__(self):
+    def __init__(self, wrappers: set[tuple[int, int]]):
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
         self.lines: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
         self.tags = self.links = 0
@@ -86,6 +98,8 @@ class _Lines(HTMLParser):
         #: Open elements: name, region, and where the furniture around them begins; no place if nothing can show it.
         self.open: list[tuple[str, int, tuple | None]] = [("", 0, None)]
         self.count: Counter[str] = Counter()
+        #: Characters in elements that only their class marks.
+        self.held: Counter[tuple] = Counter()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -112,6 +126,11 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS and not self.open[-1][2]:
             self.end_line()
+        for tags, stops in filter(None, (ENDS.get(tag), SIBLINGS.get(tag))):
+            while at := self.find(tags, stops):
+                if tag in BLOCKS and self.open[at - 1][2] is None:
+                    self.end_line()
+                self.close_to(at)
         _, region, hidden = self.open[-1]
         if hidden is None:
             if tag == "br":
@@ -122,8 +141,9 @@ class _Lines(HTMLParser):
         kind = self.regions[region][0]
         if hidden != () and is_furniture(tag, attrs):
             hidden = ()
-        elif hidden is None and is_marked(tag, attrs):
-            hidden = ()
+        elif hidden is None and is_marked(tag, attrs) and self.getpos() not in self.wrappers:
+            # What lies in an article doesn't hold the article.
+            hidden = () if kind in ("article", "main") else self.getpos()
         # An article is one region, with all that it holds.
         if hidden is None and tag in REGIONS and (kind not in ("article", "main") or tag == "article"):
             self.regions.append((tag, region))
@@ -153,6 +173,8 @@ class _Lines(HTMLParser):
         if hidden is None:
             self.parts.append(data)
             self.plain = self.plain or not self.count["a"] and any(map(str.isalnum, data))
+        elif hidden:
+            self.held[hidden] += len(data.strip())
 
 
 def high_regions(lines: list[tuple[str, int, int, int]]) -> set[int]:
@@ -199,10 +221,17 @@ def content_regions(lines: list[tuple[str, int, int, int]], regions: list[tuple[
 
 def main_text(html: str | None) -> str:
     """A page's article as blocks in page order, joined by empty lines; empty when there is none."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
+    wrappers: set[tuple[int, int]] = set()
+    while True:
+        parser = _Lines(wrappers)
+        parser.feed(html or "")
+        parser.close()
+        parser.end_line()
+        # Where no article shows, an element with most of the page's text holds it, whatever a word of its class says.
+        most = max(parser.held, key=parser.held.get, default=None)
+        if most is None or any(parser.regions[line[2]][0] in ("article", "main") for line in parser.lines) or 2 * parser.held[most] <= parser.held.total() + sum(len(line[0]) for line in parser.lines):
+            break
+        wrappers.add(most)
     if not parser.lines:
         return ""
     regions = {line[2] for line in parser.lines}

@@ -71,3 +71,12 @@ def test_short_sections_of_an_article_stay():
         page = f"<body><div>{f'<p>{long}</p>' * 5}{part(short, 3)}</div></body>"
         assert main_text(page) == "\n\n".join([long.strip()] * 5 + [short] * 3)
     assert main_text(f"<main><article><p>{long}</article><article><p>{short}</article></main>") == f"{long.strip()}\n\n{short}"
+
+
+def test_furniture_ends_where_html_ends_it():
+    assert main_text('<article><p class="notice">Text<p>Article<p>More</article>') == "Article\n\nMore"
+    assert main_text("<article><ul><li class=ad>Buy<ul><li>now</ul><li>One</ul><p>Two</article>") == "One\n\nTwo"
+    assert main_text("<article><ul><li>One<li class=ad>Buy</ul><p>Two</article>") == "One\n\nTwo"
+    assert main_text("<article><dl><dt class=ad>Buy<dd>One</dl><table><tr><td class=ad>Buy<td>Two<tr class=ad><td>x<tr><td>Three</table></article>") == "One\n\nTwo\n\nThree"
+    page = '<div class="cookie-notice">We use cookies.</div><div class="content has-sidebar"><p>The article has more text.</p><div class="sidebar">More</div></div>'
+    assert main_text(page) == "The article has more text."
