@@ -7,11 +7,11 @@ exponentially weighted recent form and a first-game flag.
 
 A plain ``Window.partitionBy(player)`` sends a player's whole series to one
 task, and one player may own a large share of all games.  So each series is
-cut into chunks of the time axis (``game_id`` ranges): windows run per
-(player, chunk), a small per-chunk table carries the count, sum, last value
-and decayed sum of every chunk, and a prefix over that table gives each chunk
-the state of all earlier chunks.  Results are exact; the form is exact to
-double precision (weights older than 200 rows are below 1e-17).
+cut into chunks of the time axis that hold similar numbers of rows.  Running
+sums go over the rows of a (player, chunk), then over one row a chunk, and a
+row's state is that of all earlier chunks plus its own chunk's.  The form is a
+running sum too, of points scaled up by their age in short segments of the
+series, so every row costs the same however long its series is.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ PRIOR_RATE = 0.5
 # Span of the exponentially weighted form: decay r = 1 - 2 / (span + 1).
 FORM_SPAN = 10
 FORM_DEFAULT = 0.5
-# Earlier rows or chunks kept in a frame; r ** 200 is about 3.6e-18.
-FRAME = 200
+# Copies of a row that are held in memory at a time.
+COPIES = 10_000
 SIDES = ("white", "black")
 
 
@@ -42,64 +42,76 @@ def form_decay(span: int = FORM_SPAN) -> float:
     return 1.0 - 2.0 / (span + 1)
 
 
-def frame_for(span: int) -> int:
-    r = form_decay(span)
-    return max(FRAME, math.ceil(math.log(1e-17) / math.log(r)))
+def segment_length(r: float) -> int:
+    """Games over which a decay of ``r`` a game shrinks a value below double precision."""
+    return math.ceil(40 / -math.log(r))
 
 
 def with_chunk(df: DataFrame, time_col: str, chunks: int) -> DataFrame:
-    """Add ``_chunk``: the row's slice of the time axis (equal-width ``time_col`` ranges)."""
-    lo, hi = df.agg(F.min(time_col), F.max(time_col)).first()
-    if lo is None:
-        return df.withColumn("_chunk", F.lit(0).cast("long"))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // max(1, chunks)))
-    return df.withColumn("_chunk", F.floor((F.col(time_col) - F.lit(int(lo))) / F.lit(width)).cast("long"))
+    """Add ``_chunk``: the row's slice of the time axis, where slices have similar numbers of rows.
+
+    Their bounds are approximate quantiles, so a few far values don't leave most rows in one slice.
+    """
+    found = df.approxQuantile(time_col, [i / chunks for i in range(1, chunks)], 0.25 / chunks) if chunks > 1 else []
+    bounds = sorted({int(x) for x in found})
+    if not bounds:
+        return df.withColumn("_chunk", F.lit(0))
+    held, n = F.array(*[F.lit(b).cast("long") for b in bounds]), len(bounds)
+    # Binary search for the number of bounds below the value.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(n.bit_length()))])
+    return df.withColumn("_chunk", F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (at + step <= n) & (F.get(held, at + step - 1) < F.col(time_col)), at + step).otherwise(at)))
+
+
+def with_copies(df: DataFrame, count: str, place: str) -> DataFrame:
+    """Repeat each row ``count`` times, numbered from 0 in ``place``, without holding all copies at once."""
+    blocks = df.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(COPIES).cast("long"))))
+    return blocks.withColumn(place, F.explode(F.sequence("_from", F.least(F.col("_from") + COPIES, F.col(count)) - 1))).drop("_from")
+
+
+def running_state(df: DataFrame, keys: list[str], order: list[Column], r: float) -> DataFrame:
+    """What each row of a series finds before it: ``_n`` games, ``_sum`` points, ``_prev`` points and decayed points ``_dec``.
+
+    A row stands for several games in a row: ``_games``, with ``_points`` in all, ``_last`` in the last one, and
+    ``_now``, all of them decayed by ``r`` a game to the last one.
+    """
+    series = Window.partitionBy(*keys).orderBy(*order)
+    before = series.rowsBetween(Window.unboundedPreceding, -1)
+    df = (df.withColumn("_n", F.coalesce(F.sum("_games").over(before), F.lit(0)))
+          .withColumn("_sum", F.coalesce(F.sum("_points").over(before), F.lit(0.0)))
+          .withColumn("_prev", F.lag("_last").over(series))
+          .withColumn("_in", F.coalesce(F.lag("_now").over(series), F.lit(0.0))))
+    # Within a segment, decayed sums are plain sums of points scaled up to the segment's start.  Of earlier segments
+    # only the one just before still counts, and its last row has its sum.
+    size = segment_length(r)
+    df = df.withColumn("_seg", F.floor(F.col("_n") / size)).withColumn("_off", F.pow(F.lit(r), F.col("_n") - F.col("_seg") * size))
+    segment = Window.partitionBy(*keys, "_seg").orderBy("_n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys).orderBy("_seg", "_n")
+    df = df.withColumn("_run", F.sum(F.col("_in") / F.col("_off")).over(segment))
+    carried = F.lag("_run").over(whole) * F.pow(F.lit(r), (F.col("_seg") - F.lag("_seg").over(whole)) * size)
+    df = df.withColumn("_carry", F.coalesce(carried, F.lit(0.0)))
+    df = df.withColumn("_dec", F.col("_off") * (F.col("_run") + F.first("_carry").over(segment)))
+    return df.drop("_in", "_seg", "_off", "_run", "_carry")
 
 
 def _side_state(df: DataFrame, side: str, order: list[str], span: int) -> DataFrame:
     """Per distinct row (with ``_c`` copies): the side's games, points, last points and
     decayed points before its group of copies, as ``_{side}_P, _S, _prev, _N``."""
-    key, x = side, f"{side}_points"
-    r = form_decay(span)
-    frame = frame_for(span)
-    c = F.col("_c")
-    keys = [F.col(col).asc_nulls_first() for col in order]
-    w = Window.partitionBy(key, "_chunk").orderBy(*keys)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    # Points of a group of c copies decayed to the group's last game: x * (1 + r + ... + r^(c-1)).
-    group_sum = F.col(x) * (F.lit(1.0) - F.pow(F.lit(r), c)) / F.lit(1.0 - r)
-    local = (df.withColumn("_lcount", F.coalesce(F.sum(c).over(before), F.lit(0)))
-             .withColumn("_lsum", F.coalesce(F.sum(c * F.col(x)).over(before), F.lit(0.0)))
-             .withColumn("_lprev", F.lag(x).over(w))
-             .withColumn("_lterms", F.collect_list(F.struct(F.col(x).alias("x"), c.alias("c")))
-                         .over(w.rowsBetween(-frame, -1)))
-             .withColumn("_len", F.sum(c).over(Window.partitionBy(key, "_chunk"))))
-    # Per chunk: games, points, last value and points decayed to the chunk's last game.
-    chunks = local.groupBy(key, "_chunk").agg(
-        F.sum(c).alias("_clen"), F.sum(c * F.col(x)).alias("_csum"),
-        F.max_by(x, "_lcount").alias("_clast"),
-        F.sum(group_sum * F.pow(F.lit(r), F.col("_len") - F.col("_lcount") - c)).alias("_cdec"))
-    cw = Window.partitionBy(key).orderBy("_chunk")
-    cbefore = cw.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (chunks.withColumn("_pcount", F.coalesce(F.sum("_clen").over(cbefore), F.lit(0)))
-              .withColumn("_psum", F.coalesce(F.sum("_csum").over(cbefore), F.lit(0.0)))
-              .withColumn("_pprev", F.lag("_clast").over(cw))
-              .withColumn("_pend", F.col("_pcount") + F.col("_clen"))
-              .withColumn("_pterms", F.collect_list(F.struct("_cdec", "_pend")).over(cw.rowsBetween(-frame, -1))))
-    start = F.col("_pcount")
-    decayed_before = F.aggregate("_pterms", F.lit(0.0),
-                                 lambda acc, t: acc + t["_cdec"] * F.pow(F.lit(r), start - t["_pend"]))
-    chunks = chunks.select(key, "_chunk", "_pcount", "_psum", "_pprev", decayed_before.alias("_pdec"))
-    local_num = F.aggregate("_lterms", F.lit(0.0),
-                            lambda acc, t: acc * F.pow(F.lit(r), t["c"])
-                            + t["x"] * (F.lit(1.0) - F.pow(F.lit(r), t["c"])) / F.lit(1.0 - r))
-    out = local.join(chunks, [key, "_chunk"], "left")
-    return out.select(
+    r, c, x = form_decay(span), F.col("_c"), F.col(f"{side}_points")
+    games = (df.withColumn("_games", c).withColumn("_points", c * x).withColumn("_last", x)
+             .withColumn("_now", x * (F.lit(1.0) - F.pow(F.lit(r), c)) / F.lit(1.0 - r)))
+    local = running_state(games, [side, "_chunk"], [F.col(col).asc_nulls_first() for col in order], r)
+    chunks = local.groupBy(side, "_chunk").agg(
+        F.sum("_games").alias("_games"), F.sum("_points").alias("_points"), F.max_by("_last", "_n").alias("_last"),
+        F.max_by(F.col("_dec") * F.pow(F.lit(r), "_games") + F.col("_now"), "_n").alias("_now"))
+    earlier = running_state(chunks, [side], [F.col("_chunk")], r).select(
+        side, "_chunk", F.col("_n").alias("_pn"), F.col("_sum").alias("_psum"), F.col("_prev").alias("_pprev"), F.col("_dec").alias("_pdec"))
+    return local.join(earlier, [side, "_chunk"]).select(
         *df.columns,
-        (F.col("_pcount") + F.col("_lcount")).alias(f"_{side}_P"),
-        (F.col("_psum") + F.col("_lsum")).alias(f"_{side}_S"),
-        F.when(F.col("_lcount") > 0, F.col("_lprev")).otherwise(F.col("_pprev")).alias(f"_{side}_prev"),
-        (local_num + F.pow(F.lit(r), F.col("_lcount")) * F.col("_pdec")).alias(f"_{side}_N"))
+        (F.col("_pn") + F.col("_n")).alias(f"_{side}_P"),
+        (F.col("_psum") + F.col("_sum")).alias(f"_{side}_S"),
+        F.when(F.col("_n") > 0, F.col("_prev")).otherwise(F.col("_pprev")).alias(f"_{side}_prev"),
+        (F.col("_dec") + F.pow(F.lit(r), "_n") * F.col("_pdec")).alias(f"_{side}_N"))
 
 
 def _side_features(side: str, span: int) -> list[Column]:
@@ -135,7 +147,7 @@ def history(df: DataFrame, order: list[str], chunks: int = 64, span: int = FORM_
         base = base.withColumn(f"{side}_points", points(F.col("target"), side))
     for side in SIDES:
         base = _side_state(base, side, order, span)
-    copies = base.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("_c").cast("int"))).alias("_j", "_z"))
+    copies = with_copies(base, "_c", "_j")
     feats = [f for side in SIDES for f in _side_features(side, span)]
     return copies.select(*cols, "white_points", "black_points", *feats)
 
@@ -147,19 +159,19 @@ def rating_trend(games: DataFrame, chunks: int = 64) -> DataFrame:
     then side, then rating.  The lag runs per (player, time chunk); the first
     appearance of a chunk takes the last rating of the player's previous chunk
     from a small per-chunk table, so a player in a large share of all games is
-    spread over many tasks.
+    spread over many tasks.  Equal appearances are one row until the end.
     """
     sides = F.explode(F.array(
         F.struct(F.lit("white").alias("side"), F.col("white").alias("player"), F.col("white_elo").alias("rating")),
         F.struct(F.lit("black").alias("side"), F.col("black").alias("player"), F.col("black_elo").alias("rating"))))
     apps = games.select("game_id", sides.alias("a")).select("game_id", "a.*").filter(F.col("rating").isNotNull())
-    apps = with_chunk(apps, "game_id", chunks)
+    apps = with_chunk(apps, "game_id", chunks).groupBy("game_id", "player", "side", "rating", "_chunk").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("player", "_chunk").orderBy("game_id", "side", "rating")
     local = apps.withColumn("_prev", F.lag("rating").over(w)).withColumn("_pos", F.row_number().over(w))
     last = local.groupBy("player", "_chunk").agg(F.max_by("rating", "_pos").alias("_last"))
     before = last.select("player", "_chunk",
                          F.lag("_last").over(Window.partitionBy("player").orderBy("_chunk")).alias("_before"))
-    prev = F.when(F.col("_pos") > 1, F.col("_prev")).otherwise(F.col("_before"))
-    return (local.join(before, ["player", "_chunk"])
+    prev = F.when(F.col("_j") > 0, F.col("rating")).when(F.col("_pos") > 1, F.col("_prev")).otherwise(F.col("_before"))
+    return (with_copies(local.join(before, ["player", "_chunk"]), "_c", "_j")
             .select("game_id", "player", "side", "rating", prev.alias("previous_rating"),
                     (F.col("rating") - prev).alias("rating_change")))

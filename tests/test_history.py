@@ -81,3 +81,29 @@ def test_many_copies_of_one_game(spark):
     a = exp[cols].round(9).astype(str).sort_values(cols).reset_index(drop=True)
     b = got[cols].round(9).astype(str).sort_values(cols).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_long_and_hot_series_match_pandas(spark, monkeypatch):
+    # Made-up: one player in most games, long losing streaks, one game far later than all others and one with many copies.
+    monkeypatch.setattr(hist, "COPIES", 100)
+    rng = np.random.default_rng(8)
+    target = np.where(np.arange(3000) % 1000 < 600, 1, rng.integers(0, 3, 3000))
+    rows = [(i, "p" if i % 10 else f"w{i % 70}", f"b{i % 7}", int(t)) for i, t in enumerate(target)]
+    rows += [(2 ** 60, "p", "b1", 0)] + [(1500, "p", "q", 2)] * 950
+    df = spark.createDataFrame(rows, "game_id long, white string, black string, target int")
+    chunked = hist.with_chunk(df, "game_id", 16).groupBy("_chunk").count().collect()
+    assert len(chunked) >= 10 and max(r["count"] for r in chunked) < 1300
+    exp = pandas_history(df.toPandas().assign(split="train"))
+    cols = ["game_id", "white", "black", "target", "white_games_prior", "black_games_prior", "white_cum_points",
+            "black_cum_points", "white_recent_form", "black_recent_form"]
+    exp = exp[cols].sort_values(cols[:6]).reset_index(drop=True)
+    for chunks in (1, 16):
+        got = hist.history(df, ORDER_COLS, chunks=chunks).toPandas()[cols].sort_values(cols[:6]).reset_index(drop=True)
+        pd.testing.assert_frame_equal(got, exp, check_dtype=False, rtol=1e-9, atol=1e-12)
+
+
+def test_rating_trend_with_copies(spark):
+    rows = [(1, "p", "q", 1500, 1400)] * 3 + [(2, "q", "p", 1410, None), (3, "p", "q", 1510, 1420)]
+    df = spark.createDataFrame(rows, "game_id long, white string, black string, white_elo long, black_elo long")
+    got = sorted((r.game_id, r.rating, r.previous_rating) for r in hist.rating_trend(df, 3).collect() if r.player == "p" and r.previous_rating)
+    assert got == [(1, 1500, 1500), (1, 1500, 1500), (3, 1510, 1500)]
