@@ -2,22 +2,22 @@
 
 The method is histogram boosting (Friedman 2001; Chen and Guestrin 2016):
 
-* Every feature is cut at approximate quantiles (``approxQuantile``); rows are
-  binned once and cached, with a separate bin for missing values (NaN) whose
-  direction every split learns.
+* Every feature is cut at quantiles of all rows.  They come from counts of values
+  in narrow logarithmic ranges, which add up to the same table in any order.  Rows
+  are binned once and packed into binary blocks, with a separate bin for missing
+  values (NaN) whose direction every split learns.
 * Trees grow level by level.  For one level of one round, every task turns its
   rows into gradient and hessian histograms for all open nodes of the three
-  class trees (NumPy ``bincount`` over Arrow batches), and the driver sums the
-  per-task histograms and picks the splits.  The driver never sees rows, only
+  class trees, and their sum decides the splits.  The driver never sees rows, only
   histograms whose size is set by the parameters.
-* Margins live with the cached rows and are refreshed by a checkpointed pass
-  every few rounds; between refreshes each pass adds the newest trees itself.
-* Row subsampling uses a hash of a stable row id, so a model does not depend
-  on partitioning; column sampling per tree uses a seeded generator.
-* Several models (different settings, weights or feature subsets) can be
-  trained together: every pass serves all of them, which is how a parameter
-  search shares its data scans.  Histograms travel as sparse (index, value)
-  pairs, so deep trees of many models stay small.
+* Gradients are rounded to multiples of a power of two so small that they are
+  precise and so large that every sum is exact in double precision.  A model is
+  therefore the same to the last bit however its rows are spread over tasks.
+* Rows that fit one partition need no job for each level: their task grows all trees.
+* Row subsampling uses a hash of a stable row id, and column sampling per tree a
+  seeded generator.
+* Several models (different settings, weights or feature subsets) can be trained
+  together: every pass over the rows serves all of them.
 
 Row weights, L1/L2 regularisation, ``gamma`` (a node is expanded only when its
 loss reduction reaches it), ``min_child_weight``,
@@ -27,8 +27,7 @@ subsampling and column sampling follow the usual boosted-tree definitions.
 from __future__ import annotations
 
 import json
-import threading
-from contextlib import contextmanager
+import math
 from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
@@ -38,22 +37,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rookery.session import checkpoint_root, ship_package
+from rookery.session import checkpoint_root, discard, ship_package, work_folder
 
 NUM_CLASS = 3
-HESS_EPS = 1e-16
 SPLIT_EPS = 1e-6
 # Rounds between checkpointed margin refreshes.
 REFRESH_ROUNDS = 32
-# Ask a round's expected last pass for the next round's root histograms too.
-SPECULATE_NEXT_ROOT = True
-# Histogram cells per node block below which partial sums use a dense bincount.
-DENSE_CELLS = 1 << 22
-# Partial histograms collected directly at most; more are summed on executors first.
-DIRECT_REDUCE = 64
-# Training rows per partition of the cached state: each level pass is one task
-# per partition, so small data gets few tasks and large data stays spread.
-ROWS_PER_PARTITION = 1_000_000
+# Training rows of one partition.
+PARTITION_ROWS = 250_000
+# Rows of one binary block.
+BLOCK_ROWS = 50_000
+# Ratio between the ends of a range of values that the quantile counts don't tell apart.
+VALUE_RATIO = 1.002
 # Rows that a model fitted in one task learns from at most.
 MAX_ROWS = 200_000
 
@@ -247,48 +242,40 @@ def _weight(g, h, p: BoostParams):
 # ---------------------------------------------------------------------------------------
 
 def quantile_cuts(df: DataFrame, features_col: str, n_feat: int, max_bin: int) -> list[np.ndarray]:
-    """Cut points per feature from distributed approximate quantiles (NaN ignored)."""
-    cols = [F.when(~F.isnan(F.col(features_col)[i]), F.col(features_col)[i]).alias(f"f{i}") for i in range(n_feat)]
-    probs = [i / max_bin for i in range(1, max_bin)]
-    sel = df.select(*cols)
-    qs = sel.approxQuantile([f"f{i}" for i in range(n_feat)], probs, 1.0 / (4 * max_bin))
-    mins = sel.agg(*[F.min(f"f{i}") for i in range(n_feat)]).first()
+    """Cut points of each feature at quantiles of all rows, NaN ignored.
+
+    Values are counted in ranges whose ends differ by ``VALUE_RATIO``; a range stands for its smallest value.
+    """
+    value = F.col("v")
+    width = F.floor(F.log(F.abs(value)) / math.log(VALUE_RATIO))
+    counts = (df.select(F.posexplode(features_col).alias("f", "v")).filter(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf")))
+              .groupBy("f", F.signum(value).alias("sign"), F.when(value != 0, width).alias("range"))
+              .agg(F.min("v").alias("low"), F.count(F.lit(1)).alias("n")))
+    found: list[list] = [[] for _ in range(n_feat)]
+    for r in counts.orderBy("f", "low").collect():
+        found[r.f].append((r.low, r.n))
     cuts = []
-    for i, q in enumerate(qs):
-        vals = sorted(set(v for v in q if v is not None and np.isfinite(v)))
-        lo = mins[i]
-        # A cut at the minimum would leave its left side empty.
-        cuts.append(np.array([v for v in vals if lo is None or v > lo], dtype=np.float64))
+    for ranges in found:
+        low, n = np.array([r[0] for r in ranges]), np.array([r[1] for r in ranges])
+        reached = n.cumsum()
+        places = np.searchsorted(reached, np.arange(1, max_bin) / max_bin * reached[-1]) if len(low) else []
+        # A cut at the smallest value would leave its left side empty.
+        cuts.append(np.unique(low[places][low[places] > low[0]]) if len(low) else low)
     return cuts
 
 
-def _bin_rows(df: DataFrame, features_col: str, label_col: str, weight_col: str | None, id_cols: list[str],
-              cuts: list[np.ndarray], n_bins: int, n_marg: int, base_score: float) -> DataFrame:
-    """Binned training rows: rid, label, weight, bins (array<short>), margin (array<double>)."""
-    missing_bin = n_bins - 1
-    n_feat = len(cuts)
-    src = df.select(F.col("_rid").alias("rid"), F.col(label_col).cast("int").alias("label"),
-                    (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("weight"),
-                    F.col(features_col).alias("x"))
+def bin_values(x: np.ndarray, cuts: list[np.ndarray], missing_bin: int) -> np.ndarray:
+    """The bin of every value of ``x`` (rows, features)."""
+    bins = np.full(x.shape, missing_bin, np.int32)
+    for i, column in enumerate(x.T):
+        known = ~np.isnan(column)
+        bins[known, i] = np.searchsorted(cuts[i], column[known], side="right")
+    return bins
 
-    def run(batches):
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            x = batch.column("x").values.to_numpy(zero_copy_only=False).reshape(n, n_feat)
-            b = np.empty((n, n_feat), dtype=np.int16)
-            for i in range(n_feat):
-                col = x[:, i]
-                b[:, i] = np.where(np.isnan(col), missing_bin, np.searchsorted(cuts[i], col, side="right"))
-            offsets = pa.array(np.arange(0, n * n_feat + 1, n_feat, dtype=np.int32))
-            bins = pa.ListArray.from_arrays(offsets, pa.array(b.ravel(), type=pa.int16()))
-            moff = pa.array(np.arange(0, n * n_marg + 1, n_marg, dtype=np.int32))
-            margin = pa.ListArray.from_arrays(moff, pa.array(np.full(n * n_marg, base_score)))
-            yield pa.RecordBatch.from_arrays([batch.column("rid"), batch.column("label"), batch.column("weight"),
-                                              bins, margin], names=["rid", "label", "weight", "bins", "margin"])
 
-    return src.mapInArrow(run, STATE_SCHEMA)
+def gradient_unit(rows: int, heaviest: float) -> float:
+    """A power of two whose multiples add up exactly over all rows' gradients."""
+    return 2.0 ** (math.ceil(math.log2(max(1, rows) * max(1.0, heaviest))) - 51)
 
 
 def _best_splits(hist: np.ndarray, p: BoostParams, allowed: np.ndarray, n_cut: np.ndarray):
@@ -333,23 +320,6 @@ def _best_splits(hist: np.ndarray, p: BoostParams, allowed: np.ndarray, n_cut: n
 # Histograms: computed from arrays of rows, moved around as sparse (index, value) pairs.
 # ---------------------------------------------------------------------------------------
 
-def _as_arrays(batches, n_feat: int, n_marg: int):
-    bins, marg, y, w, rid = [], [], [], [], []
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        bins.append(batch.column("bins").values.to_numpy(zero_copy_only=False).astype(np.int32).reshape(n, n_feat))
-        marg.append(batch.column("margin").values.to_numpy(zero_copy_only=False).reshape(n, n_marg))
-        y.append(batch.column("label").to_numpy(zero_copy_only=False).astype(np.int64))
-        w.append(batch.column("weight").to_numpy(zero_copy_only=False).astype(np.float64))
-        rid.append(batch.column("rid").to_numpy(zero_copy_only=False).astype(np.int64))
-    if not y:
-        return (np.zeros((0, n_feat), np.int32), np.zeros((0, n_marg)), np.zeros(0, np.int64), np.zeros(0),
-                np.zeros(0, np.int64))
-    return np.concatenate(bins), np.concatenate(marg), np.concatenate(y), np.concatenate(w), np.concatenate(rid)
-
-
 def local_histograms(request: dict, bins, marg, y, w, rid) -> list[tuple[np.ndarray, np.ndarray]]:
     """Sparse gradient/hessian histograms of these rows for every job's open nodes.
 
@@ -372,8 +342,10 @@ def local_histograms(request: dict, bins, marg, y, w, rid) -> list[tuple[np.ndar
         current = [unpack_tree(t) for t in job["current"]]
         p = softmax(m)
         wt = w if job["weighted"] else np.ones(n)
-        g = (p - onehot) * wt[:, None]
-        h = np.maximum(2.0 * p * (1.0 - p) * wt[:, None], HESS_EPS)
+        # Whole multiples of the unit, whose sums are exact in any order.
+        unit = request["unit"]
+        g = np.rint((p - onehot) * wt[:, None] / unit) * unit
+        h = np.maximum(np.rint(2.0 * p * (1.0 - p) * wt[:, None] / unit), 1.0) * unit
         keep = _uniform_hash(rid, job["sample_salt"]) < job["subsample"] if job["subsample"] < 1.0 \
             else np.ones(n, bool)
         level = job["level"]
@@ -396,15 +368,10 @@ def local_histograms(request: dict, bins, marg, y, w, rid) -> list[tuple[np.ndar
             local = node[rows] - (n_nodes - 1)
             cell = ((local[:, None] * n_feat + feat_idx[None, :]) * n_bins + bins[rows]).ravel()
             block = n_nodes * n_feat * n_bins
-            if block <= DENSE_CELLS:
-                hs = np.bincount(cell, weights=np.repeat(h[rows, k], n_feat), minlength=block)
-                uniq = np.flatnonzero(hs)
-                gs = np.bincount(cell, weights=np.repeat(g[rows, k], n_feat), minlength=block)[uniq]
-                hs = hs[uniq]
-            else:
-                uniq, inv = np.unique(cell, return_inverse=True)
-                gs = np.bincount(inv, weights=np.repeat(g[rows, k], n_feat), minlength=uniq.size)
-                hs = np.bincount(inv, weights=np.repeat(h[rows, k], n_feat), minlength=uniq.size)
+            hs = np.bincount(cell, weights=np.repeat(h[rows, k], n_feat), minlength=block)
+            uniq = np.flatnonzero(hs)
+            gs = np.bincount(cell, weights=np.repeat(g[rows, k], n_feat), minlength=block)[uniq]
+            hs = hs[uniq]
             for stat, sums in ((0, gs), (1, hs)):
                 idx_parts.append(uniq + (k * 2 + stat) * block)
                 val_parts.append(sums)
@@ -413,30 +380,12 @@ def local_histograms(request: dict, bins, marg, y, w, rid) -> list[tuple[np.ndar
     return out
 
 
-def _encode(parts: list[tuple[np.ndarray, np.ndarray]]) -> bytes:
-    import io
-    buf = io.BytesIO()
-    arrays = {}
-    for j, (i, v) in enumerate(parts):
-        arrays[f"i{j}"] = i.astype(np.int64)
-        arrays[f"v{j}"] = v.astype(np.float64)
-    np.savez_compressed(buf, **arrays)
-    return buf.getvalue()
-
-
-def _decode(blob: bytes, n_jobs: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    import io
-    z = np.load(io.BytesIO(blob))
-    return [(z[f"i{j}"], z[f"v{j}"]) for j in range(n_jobs)]
-
-
-def _merge(many: list[list[tuple[np.ndarray, np.ndarray]]], n_jobs: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _merge(one: list[tuple[np.ndarray, np.ndarray]], other: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The sum of two tasks' histograms."""
     out = []
-    for j in range(n_jobs):
-        idx = np.concatenate([m[j][0] for m in many]) if many else np.zeros(0, np.int64)
-        val = np.concatenate([m[j][1] for m in many]) if many else np.zeros(0)
-        uniq, inv = np.unique(idx, return_inverse=True)
-        out.append((uniq, np.bincount(inv, weights=val, minlength=uniq.size)))
+    for (i, v), (j, w) in zip(one, other):
+        uniq, place = np.unique(np.concatenate([i, j]), return_inverse=True)
+        out.append((uniq, np.bincount(place, weights=np.concatenate([v, w]), minlength=uniq.size)))
     return out
 
 
@@ -447,8 +396,9 @@ def _merge(many: list[list[tuple[np.ndarray, np.ndarray]]], n_jobs: int) -> list
 class Trainer:
     """Level-wise growth of every job's trees from summed histograms."""
 
-    def __init__(self, specs: list[TrainSpec], cuts: list[np.ndarray], n_bins: int, feature_names, vocabulary):
+    def __init__(self, specs: list[TrainSpec], cuts: list[np.ndarray], n_bins: int, unit: float, feature_names, vocabulary):
         self.specs = specs
+        self.unit = unit
         self.cuts = cuts
         self.n_cut = np.array([len(c) for c in cuts])
         self.n_feat = len(cuts)
@@ -485,13 +435,8 @@ class Trainer:
             for t in job["current"]:
                 t.exists[0] = True
 
-    def request(self, speculate: bool = False) -> dict | None:
-        """What executors need for the next level's histograms, or None when the round is grown.
-
-        With ``speculate``, the request also asks for the next round's root
-        histograms computed as if no open node splits at this level; they are
-        used when that turns out to be true and save the next round's first pass.
-        """
+    def request(self) -> dict | None:
+        """What executors need for the next level's histograms, or None when the round is grown."""
         any_active = False
         jobs = []
         for job in self.jobs:
@@ -504,27 +449,10 @@ class Trainer:
             jobs.append(packed)
         if not any_active:
             return None
-        out = {"jobs": jobs, "n_feat": self.n_feat, "n_bins": self.n_bins}
-        if speculate:
-            out["spec"] = []
-            nxt = self.rnd + 1
-            for s, job in zip(self.specs, self.jobs):
-                p = s.params
-                go = bool(job.get("in_round")) and nxt < p.n_estimators and p.max_depth > 0
-                pending = job["pending"] + [job["current"]] if go else []
-                out["spec"].append({
-                    "weighted": job["weighted"], "active": go, "level": 0, "subsample": p.subsample,
-                    "sample_salt": (p.seed + 1) * 1_000_003 + nxt,
-                    "pending": [[pack_tree(t) for t in trees] for trees in pending],
-                    "current": [pack_tree(Tree.empty(p.max_depth)) for _ in range(NUM_CLASS)] if go else None})
-        return out
-
-    def round_done(self) -> bool:
-        return not any(job.get("in_round") and any(o.any() for o in job["open"]) for job in self.jobs)
+        return {"jobs": jobs, "n_feat": self.n_feat, "n_bins": self.n_bins, "unit": self.unit}
 
-    def apply(self, hist: list[tuple[np.ndarray, np.ndarray]]) -> bool:
-        """Choose this level's splits from summed histograms; returns whether any node split."""
-        split_any = False
+    def apply(self, hist: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Choose this level's splits from summed histograms."""
         level, n_feat, n_bins = self.level, self.n_feat, self.n_bins
         n_nodes = 2 ** level
         size = NUM_CLASS * 2 * n_nodes * n_feat * n_bins
@@ -549,7 +477,6 @@ class Trainer:
                     # A node is expanded only when its loss reduction reaches gamma.
                     if not (np.isfinite(gain[li]) and gain[li] > SPLIT_EPS and gain[li] >= p.gamma):
                         continue
-                    split_any = True
                     t.feature[i] = f[li]
                     t.split_bin[i] = b[li]
                     t.threshold[i] = self.cuts[f[li]][b[li]]
@@ -565,7 +492,6 @@ class Trainer:
                 new_open.append(nxt)
             job["open"] = new_open
         self.level += 1
-        return split_any
 
     def end_round(self) -> list[list[Tree] | None]:
         """Store and return this round's trees per job (None for finished jobs)."""
@@ -582,160 +508,94 @@ class Trainer:
         return out
 
 
-def _level_pass(request: dict, n_feat: int, n_marg: int):
-    def run(batches):
-        bins, marg, y, w, rid = _as_arrays(batches, n_feat, n_marg)
-        parts = local_histograms(request, bins, marg, y, w, rid)
-        if request.get("spec"):
-            parts = parts + local_histograms({**request, "jobs": request["spec"]}, bins, marg, y, w, rid)
-        yield pa.RecordBatch.from_arrays([pa.array([_encode(parts)], type=pa.binary())], names=["h"])
-    return run
-
-
-def _refresh_pass(pending: list[list], n_feat: int, n_bins: int, n_marg: int):
-    """Fold each job's pending trees into the stored margins."""
-    missing_bin = n_bins - 1
-
-    def run(batches):
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            bins, marg, y, w, rid = _as_arrays([batch], n_feat, n_marg)
-            for j, rounds in enumerate(pending):
-                for trees in rounds:
-                    for k, t in enumerate(trees):
-                        marg[:, j * NUM_CLASS + k] += predict_tree_bins(unpack_tree(t), bins, missing_bin)
-            offsets = pa.array(np.arange(0, batch.num_rows * n_marg + 1, n_marg, dtype=np.int32))
-            margin = pa.ListArray.from_arrays(offsets, pa.array(marg.ravel()))
-            cols = [batch.column(n) for n in ("rid", "label", "weight", "bins")] + [margin]
-            yield pa.RecordBatch.from_arrays(cols, names=["rid", "label", "weight", "bins", "margin"])
-
-    return run
-
-
-def _reduce_level(state: DataFrame, request: dict, n_feat: int, n_marg: int, n_jobs: int):
-    if request.get("spec"):
-        n_jobs = 2 * n_jobs
-    parts = state.mapInArrow(_level_pass(request, n_feat, n_marg), "h binary")
-    n_parts = state.rdd.getNumPartitions()
-    if n_parts > DIRECT_REDUCE:
-        # Sum partial histograms on executors in groups before they reach the driver.
-        def add(batches):
-            many = [_decode(blob, n_jobs) for b in batches for blob in b.column("h").to_pylist()]
-            if many:
-                yield pa.RecordBatch.from_arrays([pa.array([_encode(_merge(many, n_jobs))], type=pa.binary())],
-                                                 names=["h"])
-        parts = parts.repartition(int(np.sqrt(n_parts)) + 1).mapInArrow(add, "h binary")
-    return _merge([_decode(r["h"], n_jobs) for r in parts.collect()], n_jobs)
-
-
-STATE_SCHEMA = T.StructType([T.StructField("rid", T.LongType()), T.StructField("label", T.IntegerType()),
-                             T.StructField("weight", T.DoubleType()),
-                             T.StructField("bins", T.ArrayType(T.ShortType())),
-                             T.StructField("margin", T.ArrayType(T.DoubleType()))])
-
-
-_AQE_LOCK = threading.Lock()
-_AQE_USERS = {"n": 0, "saved": None}
-
-
-@contextmanager
-def _single_stage_passes(spark: SparkSession):
-    """Turn adaptive execution off while training, restoring it after the last concurrent fit.
-
-    Level passes are single-stage jobs with nothing for AQE to re-plan, and its
-    planning is a noticeable share of their fixed cost.
-    """
-    with _AQE_LOCK:
-        if _AQE_USERS["n"] == 0:
-            _AQE_USERS["saved"] = spark.conf.get("spark.sql.adaptive.enabled", "true")
-            spark.conf.set("spark.sql.adaptive.enabled", "false")
-        _AQE_USERS["n"] += 1
-    try:
-        yield
-    finally:
-        with _AQE_LOCK:
-            _AQE_USERS["n"] -= 1
-            if _AQE_USERS["n"] == 0:
-                spark.conf.set("spark.sql.adaptive.enabled", _AQE_USERS["saved"])
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared checkpoint folder (cuts lineage, survives lost executors) and cache."""
-    ck = df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-    ck.count()
-    return ck
-
-
 def fit_many(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], features_col: str = "features",
              label_col: str = "target", weight_col: str | None = None, id_cols: list[str] | None = None,
              vocabulary: list[str] | None = None) -> list[BoostedModel]:
-    """Train several models on the same rows, sharing every data pass.
+    """Train several models on all rows of ``df``.
 
-    One Spark job per tree level builds the histograms of every model's open
-    nodes; partial histograms are summed on executors when there are many
-    partitions, so the driver receives one histogram per level.
+    Binned rows are packed into blocks and written to shared storage.  If they are one partition, each model is grown
+    by a task of its own; otherwise one Spark job per tree level adds up the histograms of every model's open nodes.
+    Both give the same models.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
-    n_feat = len(feature_names)
-    max_bin = max(s.params.max_bin for s in specs)
-    n_bins = max_bin + 2  # value bins 0..max_bin, then the missing-value bin
-    n_marg = NUM_CLASS * len(specs)
-    base = specs[0].params.base_score
-    n_rows = df.count()
-    parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    # Rows are placed and ordered by a stable id, so the quantile sketch, the
-    # histogram sums and hence the model do not depend on the input's layout.
-    id_cols = id_cols or []
-    rid = F.xxhash64(*[F.col(c) for c in id_cols]) if id_cols else F.xxhash64(F.col(features_col))
-    keyed = (df.withColumn("_rid", rid).repartition(parts, "_rid").sortWithinPartitions("_rid")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    cuts = quantile_cuts(keyed, features_col, n_feat, max_bin)
-    binned = _bin_rows(keyed, features_col, label_col, weight_col, id_cols, cuts, n_bins, n_marg, base)
-    state = _materialize(binned)
-    keyed.unpersist()
-    trainer = Trainer(specs, cuts, n_bins, feature_names, vocabulary)
-    n_jobs = len(specs)
-    with _single_stage_passes(spark):
-        last_end = None      # (level, split) of the previous round's final pass
-        ready_root = None    # next round's root histograms, when speculation held
-        for rnd in range(trainer.rounds):
-            trainer.begin_round(rnd)
-            if ready_root is not None:
-                trainer.request()
-                trainer.apply(ready_root)
-                ready_root = None
-            while True:
-                speculate = (SPECULATE_NEXT_ROOT and last_end is not None
-                             and last_end == (trainer.level, False) and rnd + 1 < trainer.rounds)
-                req = trainer.request(speculate=speculate)
-                if req is None:
-                    break
-                hist = _reduce_level(state, req, n_feat, n_marg, n_jobs)
-                split = trainer.apply(hist[:n_jobs])
-                if trainer.round_done():
-                    last_end = (trainer.level - 1, split)
-                    if speculate and not split:
-                        ready_root = hist[n_jobs:]
-            trainer.end_round()
-            if (rnd + 1) % REFRESH_ROUNDS == 0 and rnd + 1 < trainer.rounds:
-                pending = [[[pack_tree(t) for t in trees] for trees in job["pending"]] for job in trainer.jobs]
-                fresh = _materialize(state.mapInArrow(_refresh_pass(pending, n_feat, n_bins, n_marg), STATE_SCHEMA))
-                state.unpersist()
-                state = fresh
-                for job in trainer.jobs:
-                    job["pending"] = []
+    n_bins = max(s.params.max_bin for s in specs) + 2  # value bins, then the missing-value bin
+    base = float(specs[0].params.base_score)
+    weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    rows, heaviest = df.agg(F.count(F.lit(1)), F.max(weight)).first()
+    cuts = quantile_cuts(df, features_col, len(feature_names), n_bins - 2)
+    parts = max(1, -(-rows // PARTITION_ROWS))
+
+    def pack(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(at, BLOCK_ROWS)
+                x = np.array(part.column("x").to_pylist(), float).reshape(part.num_rows, len(cuts))
+                columns = [bin_values(x, cuts, n_bins - 1).astype(np.uint16), *(part.column(c).to_numpy() for c in ("label", "weight", "rid"))]
+                yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], names=["bins", "label", "weight", "rid"])
+
+    def unpack(row):
+        label = np.frombuffer(row.label, np.int64)
+        return np.frombuffer(row.bins, np.uint16).astype(np.int32).reshape(len(label), -1), label, np.frombuffer(row.weight), np.frombuffer(row.rid, np.int64)
+
+    path = work_folder(spark, "training-rows")
+    rid = F.xxhash64(*[F.col(c) for c in id_cols or [features_col]])
+    (df.select(F.col(features_col).alias("x"), F.col(label_col).cast("long").alias("label"), weight.alias("weight"), rid.alias("rid"))
+     .repartition(parts).mapInArrow(pack, "bins binary, label binary, weight binary, rid binary").write.parquet(path))
+    blocks = spark.read.parquet(path).rdd.map(unpack).coalesce(parts)
+    unit = gradient_unit(rows, heaviest or 1.0)
+    if parts == 1:
+        def grow(spec):
+            def run(part):
+                held = list(part)
+                if held:
+                    yield fit_local(spec, cuts, n_bins, unit, feature_names, vocabulary, tuple(map(np.concatenate, zip(*held))))
+            return run
+
+        models = spark.sparkContext.union([blocks.mapPartitions(grow(s)) for s in specs]).collect()
+        discard(spark, path)
+        return models or Trainer(specs, cuts, n_bins, unit, feature_names, vocabulary).models
+
+    trainer = Trainer(specs, cuts, n_bins, unit, feature_names, vocabulary)
+    state = blocks.map(lambda b: (b[0], np.full((len(b[1]), NUM_CLASS * len(specs)), base), *b[1:])).persist(StorageLevel.MEMORY_AND_DISK)
+    for rnd in range(trainer.rounds):
+        trainer.begin_round(rnd)
+        while (request := trainer.request()) is not None:
+            trainer.apply(state.map(lambda b, request=request: local_histograms(request, *b)).treeReduce(_merge))
+        trainer.end_round()
+        if (rnd + 1) % REFRESH_ROUNDS == 0 and rnd + 1 < trainer.rounds:
+            fresh = state.map(_with_margins([[[pack_tree(t) for t in trees] for trees in job["pending"]] for job in trainer.jobs], n_bins - 1))
+            fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+            fresh.checkpoint()
+            fresh.count()
+            state.unpersist()
+            state = fresh
+            for job in trainer.jobs:
+                job["pending"] = []
     state.unpersist()
+    discard(spark, path)
     return trainer.models
 
 
-def fit_local(spec: TrainSpec, cuts: list[np.ndarray], n_bins: int, feature_names: list[str], vocabulary: list[str] | None,
+def _with_margins(pending: list[list], missing_bin: int):
+    """Fold each model's newest trees into the margins of a block."""
+    def run(block):
+        bins, margins, *rest = block
+        margins = margins.copy()
+        for j, rounds in enumerate(pending):
+            for trees in rounds:
+                for k, t in enumerate(trees):
+                    margins[:, j * NUM_CLASS + k] += predict_tree_bins(unpack_tree(t), bins, missing_bin)
+        return bins, margins, *rest
+    return run
+
+
+def fit_local(spec: TrainSpec, cuts: list[np.ndarray], n_bins: int, unit: float, feature_names: list[str], vocabulary: list[str] | None,
               rows: tuple[np.ndarray, ...]) -> BoostedModel:
     """Grow one model from binned rows (bins, label, weight, row id) in this process."""
     bins, y, w, rid = rows
-    trainer = Trainer([spec], cuts, n_bins, feature_names, vocabulary)
+    trainer = Trainer([spec], cuts, n_bins, unit, feature_names, vocabulary)
     margin = np.full((len(y), NUM_CLASS), float(spec.params.base_score))
     for rnd in range(trainer.rounds):
         trainer.begin_round(rnd)
@@ -763,20 +623,20 @@ def fit_each(df: DataFrame, specs: list[TrainSpec], feature_names: list[str], fe
     names = [features_col, label_col] + ([weight_col] if weight_col else [])
     rows = df.select(rid.alias("rid"), *names).orderBy("rid", *names).limit(max_rows).toPandas()
     x = np.array(rows[features_col].tolist(), float).reshape(len(rows), len(feature_names))
-    cuts, bins = [], np.full(x.shape, n_bins - 1, np.int32)
-    for i, column in enumerate(x.T):
+    cuts = []
+    for column in x.T:
         known = column[~np.isnan(column)]
         found = np.unique(np.quantile(known, np.arange(1, n_bins - 2) / (n_bins - 2), method="lower")) if len(known) else known
         cuts.append(found[found > known.min()] if len(known) else found)
-        bins[~np.isnan(column), i] = np.searchsorted(cuts[i], known, side="right")
-    data = (bins, rows[label_col].to_numpy(np.int64), rows[weight_col].to_numpy(float) if weight_col else np.ones(len(rows)),
-            rows["rid"].to_numpy(np.int64))
+    weights = rows[weight_col].to_numpy(float) if weight_col else np.ones(len(rows))
+    unit = gradient_unit(len(rows), weights.max(initial=1.0))
+    data = bin_values(x, cuts, n_bins - 1), rows[label_col].to_numpy(np.int64), weights, rows["rid"].to_numpy(np.int64)
     shared = spark.sparkContext.broadcast(data)
 
     def run(batches):
         for batch in batches:
             for at in batch.column("id").to_pylist():
-                model = fit_local(specs[at], cuts, n_bins, feature_names, vocabulary, shared.value)
+                model = fit_local(specs[at], cuts, n_bins, unit, feature_names, vocabulary, shared.value)
                 yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([pickle.dumps(model)])], names=["id", "model"])
 
     # One model a task, the costliest first.

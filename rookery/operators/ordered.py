@@ -1,106 +1,85 @@
 """Exact order-based operations without a single-partition window.
 
 Ranking all rows of a table with one global window sends every row to one
-task.  Here the cut point of an ordered split is found with a few histogram
-passes over an integer ordering key; only the rows of the one key range that
-holds the cut are ranked exactly, and that range is narrowed until it is small.
+task.  An ordered split only needs the one row where it cuts.  Histogram passes
+over an integer ordering key find that row's key, and the distinct rows of that
+key, with their numbers of copies, are sorted over many tasks to find the row.
+All others are labelled by comparing them with it, where they lie.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-# Rows at most that the final exact ranking may see in one partition.
-EXACT_SLICE_ROWS = 200_000
 # Buckets per narrowing pass.
 BUCKETS = 1024
 
 
-def _total_order(cols: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in cols]
+def key_at(df: DataFrame, key: str, place: int) -> tuple[int, int]:
+    """The integer ``key`` of the row at ``place`` (from 0) in the order of keys, and how many rows have smaller ones."""
+    lo, hi = map(int, df.agg(F.min(key), F.max(key)).first())
+    below = 0
+    while lo < hi:
+        width = -(-(hi - lo + 1) // BUCKETS)
+        bucket = F.expr(f"cast((cast(`{key}` as decimal(38,0)) - {lo}) div {width} as int)")
+        counts = df.filter(F.col(key).between(lo, hi)).groupBy(bucket.alias("b")).count().orderBy("b").collect()
+        for b, count in counts:
+            if below + count > place:
+                lo, hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
+                break
+            below += count
+    return lo, below
+
+
+def row_at(counted: DataFrame, order: list[str], count: str, place: int) -> tuple[Row, int]:
+    """The row at ``place`` (from 0) in ``order``, nulls first, and how many rows come before its copies.
+
+    ``counted`` has distinct rows with their numbers of copies in ``count``.  They are sorted over many
+    tasks and written, so their placement is fixed.  One sum for each task tells which of them
+    has the row, and only that one's rows are summed up in order.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    placed = counted.orderBy(*keys).withColumn("_task", F.spark_partition_id()).checkpoint()
+    before = 0
+    for task, rows in placed.groupBy("_task").agg(F.sum(count)).orderBy("_task").collect():
+        if before + rows > place:
+            break
+        before += rows
+    reached = F.sum(count).over(Window.partitionBy("_task").orderBy(*keys))
+    found = placed.filter(F.col("_task") == task).withColumn("_reached", reached + before).filter(F.col("_reached") > place)
+    row = found.orderBy("_reached").drop("_task").first()
+    return row, row["_reached"] - row[count]
 
 
 def ordered_cut(df: DataFrame, key: str, tie_cols: list[str], frac: float,
                 first_label: str, rest_label: str, label_col: str = "split") -> DataFrame:
-    """Label the first ``floor(frac * n)`` rows in (key, *tie_cols) order.
+    """Label the first ``floor(frac * n)`` rows in (key, *tie_cols) order, nulls first.
 
-    ``key`` must be an integer column without nulls.  Rows fully equal in all
-    ordering columns are interchangeable.  The returned frame has every input
-    row once plus ``label_col``.
+    ``key`` must be an integer column without nulls, and the ordering columns
+    are all that ``df`` has, so equal rows are interchangeable.  The returned frame
+    has every input row once plus ``label_col``.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    n = stats["n"]
+    order = [key, *tie_cols]
+    if set(order) != set(df.columns):
+        raise ValueError("the order must cover all columns")
+    n = df.count()
     k = math.floor(frac * n)
-    if n == 0 or k >= n:
-        return df.withColumn(label_col, F.lit(first_label))
-    if k <= 0:
-        return df.withColumn(label_col, F.lit(rest_label))
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    below = 0  # rows with key < lo
-    # Narrow [lo, hi] to a range holding row k (0-based), counting rows below it.
-    while True:
-        span = hi - lo + 1
-        in_range = df.filter((F.col(key) >= lo) & (F.col(key) <= hi))
-        if span <= 1:
-            break
-        size = in_range.count() if span > BUCKETS else None
-        if size is not None and size <= EXACT_SLICE_ROWS:
-            break
-        width = max(1, -(-span // BUCKETS))
-        counts = (in_range.groupBy(F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).alias("b"))
-                  .count().orderBy("b").collect())
-        run = below
-        for row in counts:
-            if run + row["count"] > k:
-                b = int(row["b"])
-                new_lo = lo + b * width
-                hi = min(hi, new_lo + width - 1)
-                lo = new_lo
-                below = run
-                break
-            run += row["count"]
-        if width == 1 or (hi - lo + 1) <= 1:
-            break
-    order = [key] + tie_cols
-    inside = (F.col(key) >= lo) & (F.col(key) <= hi)
-    slice_df = df.filter(inside)
-    if slice_df.count() <= EXACT_SLICE_ROWS:
-        w = Window.orderBy(*_total_order(order))
-        positions = slice_df.withColumn("_pos", F.row_number().over(w) + F.lit(below))
-    else:
-        # One key holds many rows: rank them with a distributed sort instead of one task.
-        positions = sorted_positions(slice_df, order, below)
-    ranked = (positions.withColumn(label_col, F.when(F.col("_pos") <= k, first_label).otherwise(rest_label))
-              .drop("_pos"))
-    rest = df.filter(~inside).withColumn(
-        label_col, F.when(F.col(key) < lo, F.lit(first_label)).otherwise(F.lit(rest_label)))
-    return rest.unionByName(ranked)
-
-
-def sorted_positions(df: DataFrame, order: list[str], start: int = 0) -> DataFrame:
-    """Add ``_pos``: the 1-based position of every row in ``order`` (plus ``start``), exactly.
-
-    A range-partitioned sort spreads the rows over many tasks; the sorted rows
-    are checkpointed so their placement is fixed, each partition's size is
-    counted (one number per partition reaches the driver) and a row's position
-    is its partition's offset plus its index inside the partition.
-    """
-    tagged = (df.orderBy(*_total_order(order))
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("m0")).orderBy("_pid")
-    shift, run = {}, start
-    for r in counts.collect():
-        shift[int(r["_pid"])] = run - int(r["m0"]) + 1
-        run += int(r["n"])
-    if not shift:
-        return tagged.withColumn("_pos", F.lit(None).cast("long")).drop("_pid", "_mid")
-    table = F.create_map(*[x for pid, off in shift.items() for x in (F.lit(pid), F.lit(off))])
-    return tagged.withColumn("_pos", F.col("_mid") + table[F.col("_pid")]).drop("_pid", "_mid")
+    if k <= 0 or k >= n:
+        return df.withColumn(label_col, F.lit(first_label if k >= n else rest_label))
+    value, below = key_at(df, key, k)
+    counted = df.filter(F.col(key) == value).groupBy(*order).agg(F.count(F.lit(1)).alias("_copies"))
+    found, before = row_at(counted, order, "_copies", k - below)
+    literal = lambda c: F.lit(found[c]).cast(df.schema[c].dataType).alias(c)
+    own, cut = F.struct(*[F.col(c) for c in order]), F.struct(*[literal(c) for c in order])
+    rest = df.filter(own != cut).withColumn(label_col, F.when(own < cut, first_label).otherwise(rest_label))
+    # The copies of the row at the cut are made anew, so they needn't be told apart.
+    first = k - below - before
+    copies = df.sparkSession.range(found["_copies"]).select(
+        *[literal(c) for c in df.columns], F.when(F.col("id") < first, first_label).otherwise(rest_label).alias(label_col))
+    return rest.union(copies)
 
 
 def stored_order_decreases(df: DataFrame, key: str) -> DataFrame:

@@ -66,22 +66,26 @@ def weighted(rows: DataFrame) -> DataFrame:
     return out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def fit(rows: DataFrame, specs: list[bst.TrainSpec], scope: str = "train") -> list[bst.BoostedModel]:
-    """Fit one model per spec on the ``scope`` rows of ``rows``, each in a task of its own."""
+def fit(rows: DataFrame, specs: list[bst.TrainSpec], scope: str = "train", search: bool = False) -> list[bst.BoostedModel]:
+    """Fit one model per spec on all ``scope`` rows of ``rows``.
+
+    For a ``search`` that only compares settings, each trial learns in a task of its own from at most
+    ``boosting.MAX_ROWS`` rows.
+    """
     vocab = encode.category_vocabulary(rows.filter(F.col("split").isin("train", "fit", "valid")))
-    return bst.fit_each(rows.filter(F.col("split") == scope), specs, FEATURES, weight_col="weight",
-                        id_cols=["game_id", "features", "target"], vocabulary=vocab)
+    return (bst.fit_each if search else bst.fit_many)(rows.filter(F.col("split") == scope), specs, FEATURES, weight_col="weight",
+                                                      id_cols=["game_id", "features", "target"], vocabulary=vocab)
 
 
 def train(spark: SparkSession, data_dir: str, specs: list[bst.TrainSpec], rows: DataFrame | None = None,
-          scope: str = "train") -> list[bst.BoostedModel]:
+          scope: str = "train", search: bool = False) -> list[bst.BoostedModel]:
     """Fit one model per spec on the ``scope`` rows of ``model_rows``, or reuse it while the staged tables are unchanged."""
     stamps = tuple(path_stamp(spark, f"{data_dir.rstrip('/')}/{name}.parquet") for name in ("staged_games", "staged_moves"))
-    keys = [(data_dir, stamps, scope, s.params, tuple(s.features or range(len(FEATURES))), s.weighted) for s in specs]
+    keys = [(data_dir, stamps, scope, search, s.params, tuple(s.features or range(len(FEATURES))), s.weighted) for s in specs]
     missing = [i for i, k in enumerate(keys) if k not in _MODELS]
     if missing:
         rows = rows if rows is not None else model_rows(spark, data_dir)
-        for i, model in zip(missing, fit(rows, [specs[i] for i in missing], scope)):
+        for i, model in zip(missing, fit(rows, [specs[i] for i in missing], scope, search)):
             _MODELS[keys[i]] = model
     return [_MODELS[k] for k in keys]
 
@@ -106,7 +110,7 @@ def quick_settings(spark: SparkSession, data_dir: str) -> bst.BoostParams:
     """The quick model's settings with the regularisation that does best on the validation split of the train rows."""
     rows = validation_rows(spark, data_dir)
     choices = [QUICK.with_(min_child_weight=w, gamma=g, reg_lambda=l) for w, g, l in REGULARISATION]
-    models = train(spark, data_dir, [bst.TrainSpec(p, feature_indices("engineered")) for p in choices], rows, scope="fit")
+    models = train(spark, data_dir, [bst.TrainSpec(p, feature_indices("engineered")) for p in choices], rows, scope="fit", search=True)
     return choices[int(np.argmin(validation_losses(models, rows.filter(F.col("split") == "valid"))))]
 
 
@@ -178,6 +182,7 @@ def validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
     train_rows = rows.filter(F.col("split") == "train").drop("split")
     ties = [c for c in LABELLED_COLUMNS if c != "game_id"]
+    ties += [c for c in train_rows.columns if c not in LABELLED_COLUMNS]
     cut = ordered_cut(train_rows, "game_id", ties, prepare.TRAIN_FRACTION, "fit", "valid")
     return cut.unionByName(rows.filter(F.col("split") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -188,7 +193,7 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     draws = search_space()
     eng = feature_indices("engineered")
     specs = [bst.TrainSpec(QUICK.with_(**d), eng) for d in draws]
-    models = train(spark, data_dir, specs, rows, scope="fit")
+    models = train(spark, data_dir, specs, rows, scope="fit", search=True)
     losses = validation_losses(models, rows.filter(F.col("split") == "valid"))
     best = int(np.argmin(losses))
     out = [(t, d["max_depth"], d["learning_rate"], d["n_estimators"], d["subsample"], d["colsample_bytree"],

@@ -54,10 +54,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+#: Folders that this process named, which nobody else writes to.
+_MADE: set[str] = set()
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job's outputs."""
-    root = checkpoint_root(spark)
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder from ``work_folder`` that is no longer needed; any other path is refused."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by this run")
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+    _MADE.remove(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -44,15 +44,41 @@ def test_fit_laws(spark, rows):
     assert ll < prior_log_loss(y_train, scored.target.to_numpy())
 
 
-def test_partitioning_does_not_change_model(spark, rows):
-    train = rows.filter("split = 'train'")
-    a = bst.fit(train.repartition(1), PARAMS, NAMES, id_cols=["game_id"])
-    b = bst.fit(train.repartition(5), PARAMS, NAMES, id_cols=["game_id"])
-    x = np.array([r.features for r in rows.collect()], dtype=float)
-    np.testing.assert_allclose(a.margins(x), b.margins(x), atol=1e-9)
+@pytest.fixture
+def many_partitions(monkeypatch):
+    """Rows spread over several partitions, so that every level is a Spark job."""
+    monkeypatch.setattr(bst, "PARTITION_ROWS", 90)
+    monkeypatch.setattr(bst, "BLOCK_ROWS", 40)
+
+
+def same(a, b):
+    trees = lambda m: [(t.feature.tolist(), t.threshold.tolist(), t.value.tolist(), t.cover.tolist()) for r in m.trees for t in r]
+    return trees(a) == trees(b)
+
+
+def test_model_is_the_same_however_rows_are_spread(spark, rows, monkeypatch):
+    # All rows count: one partition grows trees in its task, others level by level, and sums are exact in both.
+    train = rows.filter("split = 'train'").withColumn("weight", 0.3 + F.col("target") / 7)
+    fit = lambda parts: bst.fit_many(train.repartition(parts), [bst.TrainSpec(PARAMS, weighted=True)], NAMES, id_cols=["game_id"], weight_col="weight")[0]
+    alone = fit(1)
+    assert abs(alone.trees[0][0].cover[0] / PARAMS.subsample - train.agg(F.sum(2 * F.col("weight") * 2 / 9)).first()[0]) < 0.1 * alone.trees[0][0].cover[0]
+    monkeypatch.setattr(bst, "REFRESH_ROUNDS", 5)
+    for size in (350, 70):
+        monkeypatch.setattr(bst, "PARTITION_ROWS", size)
+        assert same(alone, fit(10))
 
 
-def test_models_trained_together_equal_alone(spark, rows):
+def test_cuts_are_quantiles_of_all_rows(spark):
+    values = np.concatenate([np.arange(-500, 500) * 3.0, np.zeros(500), [np.nan] * 50, [1e300]])
+    df = spark.createDataFrame([([float(v), 7.0],) for v in values], "features array<double>")
+    cuts, other = bst.quantile_cuts(df.repartition(3), "features", 2, 10)
+    want = np.quantile(values[~np.isnan(values)], np.arange(1, 10) / 10)
+    assert set(cuts) <= set(values) and len(other) == 0
+    assert all(np.abs(cuts - w).min() <= max(3.0, 0.01 * abs(w)) for w in want)
+    assert [len(c) for c in bst.quantile_cuts(df.limit(0), "features", 2, 10)] == [0, 0]
+
+
+def test_models_trained_together_equal_alone(spark, rows, many_partitions):
     train = rows.filter("split = 'train'")
     other = PARAMS.with_(max_depth=2, n_estimators=5)
     together = bst.fit_many(train, [bst.TrainSpec(PARAMS), bst.TrainSpec(other, [0, 2])], NAMES, id_cols=["game_id"])
@@ -95,7 +121,7 @@ def test_weighted_model_predicts_more_of_rare_class(spark, rows):
     assert (balanced.predict_proba(x).argmax(1) == rare).sum() >= (plain.predict_proba(x).argmax(1) == rare).sum()
 
 
-def test_refresh_keeps_every_model_exact(spark, rows, monkeypatch):
+def test_refresh_keeps_every_model_exact(spark, rows, monkeypatch, many_partitions):
     # Models of different lengths across several margin refreshes equal each model trained alone.
     monkeypatch.setattr(bst, "REFRESH_ROUNDS", 3)
     train = rows.filter("split = 'train'")
@@ -104,24 +130,3 @@ def test_refresh_keeps_every_model_exact(spark, rows, monkeypatch):
     alone = bst.fit_many(train, [bst.TrainSpec(long_)], NAMES, id_cols=["game_id"])[0]
     x = np.array([r.features for r in rows.collect()], dtype=float)
     np.testing.assert_allclose(together[1].margins(x), alone.margins(x), atol=1e-9)
-
-
-def test_next_root_speculation_changes_nothing(spark, rows, monkeypatch):
-    # Strong regularisation makes rounds end without splits, which is when speculation is used.
-    params = bst.BoostParams(n_estimators=14, max_depth=4, learning_rate=0.3, gamma=3.0, reg_alpha=2.0,
-                             min_child_weight=5, subsample=0.9)
-    train = rows.filter("split = 'train'")
-    calls = {"spec": 0}
-    original = bst.Trainer.request
-
-    def counting(self, speculate=False):
-        calls["spec"] += int(speculate)
-        return original(self, speculate)
-
-    monkeypatch.setattr(bst.Trainer, "request", counting)
-    with_spec = bst.fit(train, params, NAMES, id_cols=["game_id"])
-    assert calls["spec"] > 0
-    monkeypatch.setattr(bst, "SPECULATE_NEXT_ROOT", False)
-    without = bst.fit(train, params, NAMES, id_cols=["game_id"])
-    x = np.array([r.features for r in rows.collect()], dtype=float)
-    np.testing.assert_array_equal(with_spec.margins(x), without.margins(x))

@@ -13,12 +13,7 @@ from rookery.plans import staging
 def test_ordered_cut_counts_and_order(spark, frac):
     rows = [(i % 37 * 1000 + (i % 5), f"x{i % 3}") for i in range(500)] + [(5, "dup")] * 4
     df = spark.createDataFrame(rows, "k long, t string")
-    old = ordered.EXACT_SLICE_ROWS
-    ordered.EXACT_SLICE_ROWS = 10  # force the narrowing passes
-    try:
-        out = ordered.ordered_cut(df, "k", ["t"], frac, "a", "b").collect()
-    finally:
-        ordered.EXACT_SLICE_ROWS = old
+    out = ordered.ordered_cut(df, "k", ["t"], frac, "a", "b").collect()
     n = len(rows)
     a = [(r.k, r.t) for r in out if r.split == "a"]
     b = [(r.k, r.t) for r in out if r.split == "b"]
@@ -71,9 +66,8 @@ def test_preview_transposed_and_duplicate_keys(spark):
     assert first.count() == 2
 
 
-def test_ordered_cut_with_one_huge_key(spark, monkeypatch):
+def test_ordered_cut_with_one_huge_key(spark):
     # A third of the rows share one key; the cut inside them must still be exact.
-    monkeypatch.setattr(ordered, "EXACT_SLICE_ROWS", 20)
     rows = [(7, f"t{i % 11}") for i in range(300)] + [(i, "x") for i in range(600)]
     df = spark.createDataFrame(rows, "k long, t string").repartition(5)
     out = ordered.ordered_cut(df, "k", ["t"], 0.3, "a", "b").collect()
@@ -84,9 +78,17 @@ def test_ordered_cut_with_one_huge_key(spark, monkeypatch):
     assert sorted(a + b) == sorted(rows)
 
 
-def test_sorted_positions_exact(spark):
-    rows = [(i % 13, i) for i in range(200)]
-    df = spark.createDataFrame(rows, "k long, v long").repartition(4)
-    got = sorted((r._pos, r.k, r.v) for r in ordered.sorted_positions(df, ["k", "v"], 10).collect())
-    assert [g[0] for g in got] == list(range(11, 211))
-    assert [(g[1], g[2]) for g in got] == sorted(rows)
+def test_every_cut_among_copies_nulls_and_far_keys(spark):
+    # Made-up rows with nulls in the ordering columns, equal rows, and keys at both ends of their range.
+    rows = [(7, None, 1)] * 5 + [(7, None, None)] * 3 + [(7, "é", 2), (7, "z", None), (7, "a", 2), (7, "Z", 2)] + [(-2 ** 63, "a", 1), (2 ** 63 - 1, None, None)]
+    df = spark.createDataFrame(rows, "k long, t string, v int").repartition(4)
+    rank = lambda r: (r[0], r[1] is not None, (r[1] or "").encode(), r[2] is not None, r[2] or 0)
+    for k in range(1, len(rows), 2):
+        out = ordered.ordered_cut(df, "k", ["t", "v"], (k + 0.5) / len(rows), "a", "b").collect()
+        assert sorted((r[:3] for r in out if r.split == "a"), key=rank) == sorted(rows, key=rank)[:k]
+        assert sorted((r[:3] for r in out if r.split == "b"), key=rank) == sorted(rows, key=rank)[k:]
+
+
+def test_cut_needs_all_columns(spark):
+    with pytest.raises(ValueError):
+        ordered.ordered_cut(spark.range(3).withColumn("other", F.lit(1)), "id", [], 0.5, "a", "b")
