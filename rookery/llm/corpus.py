@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.session import ship_package, work_folder
+from rookery.session import discard, ship_package, work_folder
 
 #: Rows that Python code holds at a time, so long texts don't pile up.
 ROWS = 500
@@ -25,6 +27,40 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class WorkTables:
+    """Tables of steps in between, written to new folders of the shared checkpoint root."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths, self.names = spark, [], []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        self.paths.append(work_folder(self.spark, name))
+        df.write.parquet(self.paths[-1])
+        return self.spark.read.schema(df.schema).parquet(self.paths[-1])
+
+    def write_by(self, df: DataFrame, key: str, name: str) -> DataFrame:
+        """Write ``df`` in buckets of ``key``, so joins on it don't move these rows."""
+        count = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+        self.paths.append(work_folder(self.spark, name))
+        self.names.append(f"{name}_{uuid.uuid4().hex[:12]}")
+        (df.repartition(count, key).write.bucketBy(count, key).option("compression", "zstd").option("path", self.paths[-1])
+         .saveAsTable(self.names[-1], format="parquet"))
+        return self.spark.table(self.names[-1])
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[WorkTables]:
+    """Work tables that are deleted at the end; what is still needed must have been written by then."""
+    work = WorkTables(spark)
+    try:
+        yield work
+    finally:
+        for name in work.names:
+            spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        for path in work.paths:
+            discard(spark, path)
+
+
 def map_columns(df: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Run ``work`` in the tasks of ``df``: it gets tuples of column lists and yields tuples of output columns.
 

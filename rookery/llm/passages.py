@@ -10,8 +10,9 @@ aligned and merged per pair of documents, and what they cover is confirmed on th
 
 All windows of a signature are compared with its first holder only, which may share no more
 than a common line with them.  Where a signature has other holders too, every stretch of the
-shortest length around it is therefore linked once more, by all its words and by its two ends.
+shortest length around it is therefore linked once more, by all its words and by half of them.
 A stretch's first holder has the whole stretch, so no exact passage depends on who else has a line of it.
+A passage with edits on one side of such a line is found by the half on the other side.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookery.llm.corpus import annotate, documents, map_columns, settle, unused
+from rookery.llm.corpus import WorkTables, annotate, documents, map_columns, settle, unused, work_tables
 from rookery.llm.shingles import mix, shingle_hashes, split_words, word_hashes
 
 SHINGLE = 5
@@ -34,6 +35,9 @@ HASHES = 3
 #: this is a similarity of 0.8.
 SHARED = 8 / 9
 
+#: Shingles of a block; what is compared of a source are whole blocks.
+BLOCK = 64
+
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -85,44 +89,55 @@ def windows(docs: DataFrame) -> DataFrame:
     return map_columns(docs, run, f"signature bigint, id {docs.schema[0].dataType.simpleString()}, at int, start int, end int")
 
 
-def stretches(docs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Stretches of ``PASSAGE`` words around (id, at, start, end) windows: (ends, whole, id, at).
+def stretches(texts: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Stretches of text around (id, at, start, end) windows: (half, whole, id, at).
 
-    ``whole`` tells all shingles, ``ends`` the first and last, which edits between them don't change.
-    A text that repeats a stretch has it once.
+    ``whole`` tells the shingles of ``PASSAGE`` words and ``half`` those of their first half, which a word
+    put in or left out further on doesn't change.  Halves go on to where half a passage ends beyond the
+    window's lowest shingle, some without a whole.  A text that repeats a stretch has it once.
     """
     span = PASSAGE - SHINGLE + 1
+    short = span // 2
 
     def run(parts):
         for ids, texts, found in parts:
-            ends, wholes, owners, places = [], [], [], []
+            halves, wholes, owners, places = [], [], [], []
             for key, text, each in zip(ids, texts, found):
                 plain = shingles(text)
-                n = len(plain) - span + 1
-                if n < 1:
+                if len(plain) < span:  # another text with the same id
                     continue
+                n = len(plain) - short + 1
                 at, start, end = np.array([(w["at"], w["start"], w["end"]) for w in each]).T
                 edges = np.zeros(n + 1, np.int64)
                 np.add.at(edges, np.clip(np.maximum(start, at - span + 1), 0, n), 1)
-                np.add.at(edges, np.clip(np.minimum(at, end - span) + 1, 0, n), -1)
+                np.add.at(edges, np.clip(np.minimum(at + short, end - short) + 1, 0, n), -1)
                 chosen = np.flatnonzero(edges.cumsum()[:n])
-                whole, width = plain, 1
-                while width < span:  # two overlapping halves tell a stretch
-                    step = min(width, span - width)
-                    whole, width = mix(whole[:-step] + mix(whole[step:])), width + step
-                whole = whole[chosen]
+                half = runs(plain, short)
+                # Two halves and what is left between them tell a stretch.
+                whole = half.copy()
+                whole[:n - span + short] = mix(half[:n - span + short] + mix(half[span - short:]))
+                half, whole = half[chosen], whole[chosen]
                 _, once = np.unique(whole, return_index=True)
-                chosen = chosen[once]
-                ends.append(mix(plain[chosen] + mix(plain[chosen + span - 1])))
+                halves.append(half[once])
                 wholes.append(whole[once])
-                owners += [key] * len(chosen)
-                places.append(chosen)
-            if ends:
-                yield np.concatenate(ends).view(np.int64), np.concatenate(wholes).view(np.int64), owners, np.concatenate(places).astype(np.int32)
+                owners += [key] * len(once)
+                places.append(chosen[once])
+            if halves:
+                yield (np.concatenate(halves).view(np.int64), np.concatenate(wholes).view(np.int64), owners,
+                       np.concatenate(places).astype(np.int32))
 
     grouped = crowded.groupBy("id").agg(F.collect_list(F.struct("at", "start", "end")).alias("found"))
-    return map_columns(docs.join(grouped, "id").select("id", "text", "found"), run,
-                       f"ends bigint, whole bigint, id {docs.schema['id'].dataType.simpleString()}, at int")
+    return map_columns(texts.join(grouped, "id").select("id", "text", "found"), run,
+                       f"half bigint, whole bigint, id {texts.schema['id'].dataType.simpleString()}, at int")
+
+
+def runs(plain: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` shingles, each put together from two that overlap."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        plain, width = mix(plain[:-step] + mix(plain[step:])), width + step
+    return plain
 
 
 def shared_runs(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
@@ -148,31 +163,49 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     those that share an id are one document.
     """
     docs = docs.toDF("id", "text").where("id is not null")
-    found = settle(windows(docs), "windows")
+    with work_tables(docs.sparkSession) as work:
+        return settle(_find(docs, work), "passages")
+
+
+def _find(docs: DataFrame, work: WorkTables) -> DataFrame:
+    # One exchange serves both the first holders and the windows that are compared with them.
+    found = windows(docs).repartition("signature")
     first = found.groupBy("signature").agg(F.min(F.struct("id", "at", "start", "end")).alias("f"), F.max("id").alias("last"),
-                                       F.count(F.lit(1)).alias("holders")).where("f.id < last")
+                                           F.count(F.lit(1)).alias("holders")).where("f.id < last")
+    shared = work.write(found.join(first, "signature").select("id", "at", "start", "end", "f", "holders"), "windows")
     left = F.least(F.col("at") - F.col("start"), F.col("f.at") - F.col("f.start"))
     right = F.least(F.col("end") - F.col("at"), F.col("f.end") - F.col("f.at"))
-    aligned = found.join(first, "signature").where(F.col("id") != F.col("f.id")).select(
-        "id", F.col("f.id").alias("source"), (F.col("f.at") - left).alias("start"), (F.col("f.at") + right).alias("end"))
-    crowded = found.join(first.where("holders > 2").select("signature"), "signature", "left_semi")
+    span = PASSAGE - SHINGLE + 1
+    aligned = shared.where(F.col("id") != F.col("f.id")).select(
+        "id", F.col("f.id").alias("source"), (F.col("f.at") - left).alias("start"), (F.col("f.at") + right).alias("end")).where(
+        F.col("end") - F.col("start") >= span)
+    # The steps below all join on the id, so texts move once.
+    texts = work.write_by(docs, "id", "texts")
     # A text has a stretch once among its many, so even one that all texts have is a small share of the rows.
     first_with = lambda *same: F.min(F.struct("id", "at")).over(Window.partitionBy(*same))
-    again = stretches(docs, crowded).repartition("ends").withColumn("exact", first_with("ends", "whole")).withColumn("near", first_with("ends"))
+    again = stretches(texts, shared.where("holders > 2")).repartition("half").withColumn("exact", first_with("half", "whole")).withColumn("near", first_with("half"))
     linked = again.select("id", F.explode(F.array_distinct(F.array("exact", "near"))).alias("f")).where(F.col("id") != F.col("f.id")).select(
-        "id", F.col("f.id").alias("source"), F.col("f.at").alias("start"), (F.col("f.at") + PASSAGE - SHINGLE + 1).alias("end"))
-    asked = settle(aligned.where(F.col("end") - F.col("start") > PASSAGE - SHINGLE).union(linked).groupBy("id", "source").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")), "intervals")
+        "id", F.col("f.id").alias("source"), (F.col("f.at") - span).alias("start"), (F.col("f.at") + 2 * span).alias("end"))
+    # Intervals end at whole blocks, so few of them differ.
+    blocks = F.struct(F.greatest(F.floor(F.col("start") / BLOCK), F.lit(0)).cast("int").alias("start"), F.ceil(F.col("end") / BLOCK).cast("int").alias("end"))
+    asked = work.write(aligned.union(linked).groupBy("id", "source").agg(F.collect_set(blocks).alias("blocks")), "intervals")
 
     def cut(parts):
-        for ids, sources, starts, ends, texts in parts:
-            yield ids, sources, [shingles(t)[a:b].astype(np.uint32).tobytes() for t, a, b in zip(texts, starts, ends)]
+        for ids, sources, intervals, texts in parts:
+            regions = []
+            for text, each in zip(texts, intervals):
+                plain = shingles(text)
+                wanted = np.zeros(len(plain), bool)
+                for i in each:
+                    wanted[i["start"] * BLOCK:i["end"] * BLOCK] = True
+                regions.append(np.unique(plain[wanted].astype(np.uint32)).tobytes())
+            yield ids, sources, regions
 
     key = docs.schema["id"].dataType.simpleString()
-    regions = map_columns(asked.join(docs.toDF("source", "text"), "source").select("id", "source", "start", "end", "text"),
+    regions = map_columns(asked.join(texts.select(F.col("id").alias("source"), "text"), "source").select("id", "source", "blocks", "text"),
                           cut, f"id {key}, source {key}, region binary")
-    # A document's regions are at most as long as its own windows, so a group is bounded by one text.
-    whole = regions.groupBy("id").agg(F.collect_list(F.struct("source", "region")).alias("regions")).join(docs, "id").select("id", "text", "regions")
+    # Every region surrounds something that the document has too, so a group follows the length of its own text.
+    whole = regions.groupBy("id").agg(F.collect_list(F.struct("source", "region")).alias("regions")).join(texts, "id").select("id", "text", "regions")
 
     def compare(parts):
         for ids, texts, regions in parts:

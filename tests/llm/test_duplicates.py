@@ -98,3 +98,18 @@ def test_passages_around_a_common_line_are_found(make_docs):
         want.add((i + 2, 10, 68, i + 1))
     docs = make_docs({i: " ".join(t) for i, t in texts.items()}).select("doc_id", "text")
     assert {(r.id, r.start, r.end, r.source) for r in repeated_passages(docs).collect()} == want
+
+
+def test_passages_with_a_word_put_in_beside_a_common_line(make_docs):
+    pick = random.Random(3)
+    texts = {}
+    for i in range(0, 300, 3):
+        line, before, after = prose(pick, 40), prose(pick, 12), prose(pick, 12)
+        near = before[:5] + ["more"] + before[5:] + line + after if i % 2 else before + line + after[:6] + ["more"] + after[6:]
+        texts[i] = prose(pick, 30) + line + prose(pick, 30)  # the first holder has the line only
+        texts[i + 1] = prose(pick, 40) + before + line + after + prose(pick, 20)
+        texts[i + 2] = prose(pick, 10) + near + prose(pick, 50)
+    docs = make_docs({i: " ".join(t) for i, t in texts.items()}).select("doc_id", "text")
+    found = {r.id: r for r in repeated_passages(docs).collect()}
+    assert set(found) == {i + 2 for i in range(0, 300, 3)}
+    assert all(r.source == r.id - 1 and r.start <= 17 and r.end >= 68 for r in found.values())
