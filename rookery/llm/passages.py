@@ -47,13 +47,17 @@ def shingles(text: str | None) -> np.ndarray:
     return shingle_hashes(words, SHINGLE) if len(words) >= SHINGLE else words[:0]
 
 
-def compact_windows(hashes: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
+def repeats(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes occur more than once."""
+    _, back, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    return counts[back] > 1
+
+
+def compact_windows(hashes: np.ndarray, shortest: int, repeated: np.ndarray) -> list[tuple[int, int, int]]:
     """(lowest, start, end) of all Cartesian tree nodes that span ``shortest`` hashes or more.
 
-    Of equal lowest hashes the middle one splits a range, so repetitive texts have flat trees too.
+    Of equal lowest hashes (``repeated`` ones) the middle one splits a range, so repetitive texts have flat trees too.
     """
-    _, back, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    repeated = counts[back] > 1
     found, open_ = [], [(0, len(hashes))]
     while open_:
         start, end = open_.pop()
@@ -76,9 +80,12 @@ def windows(docs: DataFrame) -> DataFrame:
             ids, rows, signatures = [], [], []
             for key, text in zip(keys, texts):
                 plain = shingles(text)
-                for h in range(HASHES if len(plain) > PASSAGE - SHINGLE else 0):
+                if len(plain) <= PASSAGE - SHINGLE:
+                    continue
+                repeated = repeats(plain)  # for all hash functions, as they map one to one
+                for h in range(HASHES):
                     hashes = mix(plain + np.uint64(h + 1))
-                    found = np.array(compact_windows(hashes, PASSAGE - SHINGLE + 1), np.int32)
+                    found = np.array(compact_windows(hashes, PASSAGE - SHINGLE + 1, repeated), np.int32)
                     ids += [key] * len(found)
                     rows.append(found)
                     signatures.append(hashes[found[:, 0]])
@@ -140,9 +147,16 @@ def runs(plain: np.ndarray, size: int) -> np.ndarray:
     return plain
 
 
-def shared_runs(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
-    """Word ranges of at least ``PASSAGE`` words in ``own`` (shingles) whose shingles ``other`` mostly has."""
-    same = np.concatenate([[False], np.isin(own, other), [False]])
+def shared_runs(known: np.ndarray, places: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
+    """Word ranges of at least ``PASSAGE`` words in a text whose shingles ``other`` mostly has.
+
+    The text's shingles are ``known[places]``, with ``known`` sorted and distinct.
+    """
+    at = np.searchsorted(known, other)
+    at[at == len(known)] = 0
+    held = np.zeros(len(known), bool)
+    held[at[known[at] == other]] = True
+    same = np.concatenate([[False], held[places], [False]])
     edges = np.flatnonzero(same[1:] != same[:-1])
     runs: list[list[int]] = []  # start, end, shingles shared
     for start, end in edges.reshape(-1, 2).tolist():
@@ -192,13 +206,14 @@ def _find(docs: DataFrame, work: WorkTables) -> DataFrame:
 
     def cut(parts):
         for ids, sources, intervals, texts in parts:
-            regions = []
+            regions, plain, last = [], shingles(None), None
             for text, each in zip(texts, intervals):
-                plain = shingles(text)
+                if text != last:  # a source's rows come one after another
+                    plain, last = shingles(text), text
                 wanted = np.zeros(len(plain), bool)
                 for i in each:
                     wanted[i["start"] * BLOCK:i["end"] * BLOCK] = True
-                regions.append(np.unique(plain[wanted].astype(np.uint32)).tobytes())
+                regions.append(plain[wanted].astype(np.uint32).tobytes())
             yield ids, sources, regions
 
     key = docs.schema["id"].dataType.simpleString()
@@ -211,9 +226,9 @@ def _find(docs: DataFrame, work: WorkTables) -> DataFrame:
         for ids, texts, regions in parts:
             rows = []
             for key, text, others in zip(ids, texts, regions):
-                own, merged = shingles(text).astype(np.uint32), []
-                for start, end, source in sorted((a, b, o["source"]) for o in others
-                                                 for a, b in shared_runs(own, np.frombuffer(o["region"], np.uint32))):
+                (known, places), merged = np.unique(shingles(text).astype(np.uint32), return_inverse=True), []
+                for start, end, source in sorted((a, b, o["source"]) for o in others if len(known)
+                                                 for a, b in shared_runs(known, places, np.frombuffer(o["region"], np.uint32))):
                     if merged and start < merged[-1][2]:
                         merged[-1][2:] = max(end, merged[-1][2]), min(source, merged[-1][3])
                     else:

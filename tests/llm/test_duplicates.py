@@ -3,7 +3,7 @@
 import random
 
 from rookery.llm.neardup import keep_one, near_duplicates, parity_sketch, shingle_set
-from rookery.llm.passages import compact_windows, remove_passages, repeated_passages, shingles
+from rookery.llm.passages import compact_windows, remove_passages, repeated_passages, repeats, shingles
 
 
 def prose(pick, n):
@@ -60,7 +60,7 @@ def test_sketch_never_overstates_a_difference():
 
 def test_windows_cover_all_long_subsequences():
     hashes = shingles(" ".join(prose(random.Random(9), 120) + ["again"] * 40))
-    found = compact_windows(hashes, 10)
+    found = compact_windows(hashes, 10, repeats(hashes))
     for start in range(0, len(hashes) - 10, 3):
         for end in range(start + 10, len(hashes) + 1, 7):
             low = hashes[start:end].min()
