@@ -42,16 +42,6 @@ FOREIGN_KEYS = [
 ]
 
 
-def _primary_key_violations(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose key is null or shared with another row (every copy counts).
-
-    A partial aggregate per key, then a sum of the counts of keys seen twice.
-    """
-    per_key = df.groupBy(col).agg(F.count(F.lit(1)).alias("c"))
-    return per_key.agg(F.coalesce(F.sum(F.when(F.col(col).isNull() | (F.col("c") > 1), F.col("c"))), F.lit(0))
-                       .cast("long").alias("violations"))
-
-
 def _row_rule_count(rule: str, col: str):
     c = F.col(col)
     if rule == "not_null":
@@ -66,23 +56,21 @@ def _row_rule_count(rule: str, col: str):
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per rule: table_name, column_name, rule, violations, passed.
 
-    Row-level rules of a table are computed in one aggregate per table; each
-    primary key adds one grouped aggregate.
+    Each table is read once.  Its rows are counted per primary key, together with the
+    violations of its other rules, so a key in many rows is one row before the shuffle.
+    A key that is null or shared counts with every copy.
     """
     parts = []
     for table in dict.fromkeys(t for t, _, _ in RULES):
-        df = tables[table]
-        row_rules = [(c, r) for t, c, r in RULES if t == table and r != "primary_key"]
-        if row_rules:
-            agg = df.agg(*[_row_rule_count(r, c).cast("long").alias(f"{c}__{r}") for c, r in row_rules])
-            stack = ", ".join(f"'{c}', '{r}', `{c}__{r}`" for c, r in row_rules)
-            parts.append(agg.selectExpr(f"stack({len(row_rules)}, {stack}) as (column_name, rule, violations)")
-                         .withColumn("table_name", F.lit(table)))
-        for t, c, r in RULES:
-            if t == table and r == "primary_key":
-                parts.append(_primary_key_violations(df, c).select(
-                    F.lit(c).alias("column_name"), F.lit(r).alias("rule"), "violations",
-                    F.lit(table).alias("table_name")))
+        rules = [(c, r) for t, c, r in RULES if t == table]
+        key = next(c for c, r in rules if r == "primary_key")
+        per_key = tables[table].groupBy(F.col(key).alias("key")).agg(
+            F.count(F.lit(1)).alias("rows"), *[_row_rule_count(r, c).alias(f"n{i}") for i, (c, r) in enumerate(rules) if r != "primary_key"])
+        broken = F.when(F.col("key").isNull() | (F.col("rows") > 1), F.col("rows"))
+        whole = per_key.agg(*[F.coalesce(F.sum(broken if r == "primary_key" else F.col(f"n{i}")), F.lit(0)).cast("long").alias(f"n{i}")
+                              for i, (c, r) in enumerate(rules)])
+        stack = ", ".join(f"'{c}', '{r}', n{i}" for i, (c, r) in enumerate(rules))
+        parts.append(whole.selectExpr(f"stack({len(rules)}, {stack}) as (column_name, rule, violations)").withColumn("table_name", F.lit(table)))
     out = reduce(DataFrame.unionByName, parts)
     order = F.create_map(*[x for i, (t, c, r) in enumerate(RULES) for x in (F.lit(f"{t}.{c}.{r}"), F.lit(i))])
     return (out.select("table_name", "column_name", "rule", F.col("violations").cast("long"),

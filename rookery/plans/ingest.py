@@ -1,10 +1,11 @@
 """PGN ingest jobs: dump lines to staged games and moves tables.
 
-``stage_pgn`` is restartable.  The dump's files are grouped into units; each
-unit's games and moves are written to a private staging folder and published
-by one folder rename, so a reader never sees a partly written unit and a
-rerun skips the units already published.  Game ids come from a numbering index
-over the whole dump, stored once, so every unit numbers its games exactly as an
+``stage_pgn`` is restartable.  The dump's files are grouped into units.  A run writes its
+units' games and moves to a folder of its own and then a commit table that lists them.
+Readers only follow commit tables that were finished, so they never see a partly
+written unit, also in stores without an atomic rename, and a rerun reads only the
+files of units without a commit.  Game ids come from a numbering index over
+the whole dump, stored once, so every unit numbers its games exactly as an
 uninterrupted run would.
 """
 
@@ -12,13 +13,15 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rookery import schemas, tables
-from rookery.session import path_exists, publish, rename, work_folder
+from rookery.session import finished, work_folder
 from rookery.sources import pgn
 
 # Games per written games file, as in the staged layout the model code expects.
@@ -50,69 +53,63 @@ def _unit_of(game_id, groups) -> F.Column:
     return expr.otherwise(F.lit(len(groups) - 1))
 
 
+def _committed(spark: SparkSession, out: str) -> dict[int, str]:
+    """The run that published each unit; the first by name if several did, as all wrote the same."""
+    runs = finished(spark, f"{out}/commits")
+    return {r.unit: run for run in reversed(runs) for r in spark.read.schema("unit int").json(f"{out}/commits/{run}").collect()}
+
+
 def stage_pgn(spark: SparkSession, lines: DataFrame, out: str, units: int = 8,
               games_per_file: int = GAMES_PER_FILE, max_units: int | None = None,
               range_lines: int = pgn.RANGE_LINES) -> dict:
-    """Parse a lines table into ``out/units/<u>/games`` and ``.../moves``.
+    """Parse a lines table into games and moves under ``out``, for ``read_staged_output``.
 
     Returns the games and moves written by this call and the units done.
     ``max_units`` bounds the units this call publishes; a later call with the
     same input and ``out`` continues with the rest.
     """
-    index_path = f"{out}/index"
-    # The shuffled, stripped lines feed both the index and the games of this run.
-    prepared = pgn.prepare_lines(lines, range_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    if not path_exists(spark, index_path):
-        publish(pgn.numbering_index(prepared), out, "index")
-    index = spark.read.parquet(index_path)
+    run, prepared = uuid.uuid4().hex, None
+    if not finished(spark, f"{out}/index"):
+        # The shuffled, stripped lines feed both the index and the games of this run.
+        prepared = pgn.prepare_lines(lines, range_lines).persist(StorageLevel.MEMORY_AND_DISK)
+        pgn.numbering_index(prepared).write.parquet(f"{out}/index/{run}")
+    index = spark.read.parquet(f"{out}/index/{finished(spark, f'{out}/index')[0]}")
     # One row per file (the dump's file list), in name order.
     files = (index.groupBy("source_file").agg(F.min("before").alias("file_offset"),
                                               F.max("file_end").alias("file_end"))
              .withColumn("total", F.col("file_end") - F.col("file_offset"))
              .orderBy("source_file").collect())
     groups = _units(files, units) if files else []
-    pending = [u for u in range(len(groups)) if not path_exists(spark, f"{out}/units/{u:05d}")]
-    if max_units is not None:
-        pending = pending[:max_units]
-    if not pending:
+    done = _committed(spark, out)
+    pending = [u for u in range(len(groups)) if u not in done][:max_units]
+    counts = {"games": 0, "moves": 0}
+    if pending:
+        wanted = F.col("source_file").isin([name for u in pending for name in groups[u][0]])
+        part = prepared.filter(wanted) if prepared is not None else pgn.prepare_lines(lines.filter(wanted), range_lines)
+        records = pgn.game_records(pgn.number_games(part, index)).persist(StorageLevel.MEMORY_AND_DISK)
+        for name, rows in (("games", pgn.games_from_records(records)), ("moves", pgn.moves_from_records(records))):
+            seen = Observation(name)
+            (rows.withColumn("unit", _unit_of(F.col("game_id"), groups)).observe(seen, F.count(F.lit(1)).alias("n"))
+             .write.partitionBy("unit").option("maxRecordsPerFile", games_per_file if name == "games" else 0).parquet(f"{out}/runs/{run}/{name}"))
+            counts[name] = seen.get["n"]
+        records.unpersist()
+        spark.createDataFrame([(u,) for u in pending], "unit int").coalesce(1).write.json(f"{out}/commits/{run}")
+    if prepared is not None:
         prepared.unpersist()
-        return {"games": 0, "moves": 0, "units_done": len(groups), "units": len(groups)}
-    wanted = [name for u in pending for name in groups[u][0]]
-    part = prepared.filter(F.col("source_file").isin(wanted))
-    records = (pgn.game_records(pgn.number_games(part, index))
-               .withColumn("unit", _unit_of(F.col("game_id"), groups))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    staging = f"{out}/_staging/run-{uuid.uuid4().hex[:10]}"
-    g_obs, m_obs = Observation("games"), Observation("moves")
-    (pgn.games_from_records(records).withColumn("unit", _unit_of(F.col("game_id"), groups))
-     .observe(g_obs, F.count(F.lit(1)).alias("n"))
-     .write.partitionBy("unit").option("maxRecordsPerFile", games_per_file).parquet(f"{staging}/games"))
-    (pgn.moves_from_records(records).withColumn("unit", _unit_of(F.col("game_id"), groups))
-     .observe(m_obs, F.count(F.lit(1)).alias("n"))
-     .write.partitionBy("unit").parquet(f"{staging}/moves"))
-    records.unpersist()
-    prepared.unpersist()
-    for u in pending:
-        unit_stage = f"{staging}/unit-{u:05d}"
-        for table, schema in (("games", schemas.GAMES), ("moves", schemas.MOVES)):
-            src = f"{staging}/{table}/unit={u}"
-            if path_exists(spark, src):
-                rename(spark, src, f"{unit_stage}/{table}")
-            else:
-                spark.createDataFrame([], schema).write.parquet(f"{unit_stage}/{table}")
-        if not rename(spark, unit_stage, f"{out}/units/{u:05d}") and not path_exists(spark, f"{out}/units/{u:05d}"):
-            raise RuntimeError(f"could not publish unit {u}")
-    done = sum(path_exists(spark, f"{out}/units/{u:05d}") for u in range(len(groups)))
-    return {"games": g_obs.get["n"], "moves": m_obs.get["n"], "units_done": done, "units": len(groups)}
+    return counts | {"units_done": len(done) + len(pending), "units": len(groups)}
 
 
 def read_staged_output(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The published games and moves tables of ``stage_pgn``; empty for a dump without lines."""
-    if not path_exists(spark, f"{out}/units"):
-        return spark.createDataFrame([], schemas.GAMES), spark.createDataFrame([], schemas.MOVES)
-    games = spark.read.schema(schemas.GAMES).parquet(f"{out}/units/*/games")
-    moves = spark.read.schema(schemas.MOVES).parquet(f"{out}/units/*/moves")
-    return games, moves
+    done = _committed(spark, out)
+    tables = []
+    for name, schema in (("games", schemas.GAMES), ("moves", schemas.MOVES)):
+        parts = [spark.createDataFrame([], schema)]
+        for run in sorted(set(done.values())):
+            rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("unit", T.IntegerType())])).parquet(f"{out}/runs/{run}/{name}")
+            parts.append(rows.filter(F.col("unit").isin([u for u, r in done.items() if r == run])).drop("unit"))
+        tables.append(reduce(DataFrame.union, parts[1:] or parts))
+    return tables[0], tables[1]
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,11 @@ def list_dirs(spark: SparkSession, root: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def finished(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables directly under ``root`` that were written to the end, in name order."""
+    return sorted(name for name in list_dirs(spark, root) if path_exists(spark, f"{root}/{name}/_SUCCESS"))
+
+
 def _fs(spark: SparkSession, path: str):
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath

@@ -2,8 +2,8 @@
 
 Older chunks store ``clock`` as seconds (double) and have no ``ply`` column;
 newer ones store clock text and ``ply``.  Parquet cannot read such chunks under
-one schema, so the files are read in groups whose schemas can be merged; each
-group is cast to the declared schema, and the groups are unioned.
+one schema, so the files are grouped by schemas that can be merged, however they
+alternate; each group is cast to the declared schema, and the groups are unioned.
 """
 
 from __future__ import annotations
@@ -25,15 +25,30 @@ def _files(spark: SparkSession, path: str) -> list[str]:
     return sorted(r.path for r in found.collect())
 
 
-def _mergeable(spark: SparkSession, files: list[str]) -> list[DataFrame]:
-    """Read ``files`` as few tables: Spark merges the footers' schemas in its tasks, and where types differ the list is halved."""
+def _schemas(spark: SparkSession, files: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Runs of ``files`` with their merged schemas: Spark merges footers in its tasks, and where types differ the list is halved."""
     try:
-        return [spark.read.option("mergeSchema", True).parquet(*files)]
+        return [(spark.read.option("mergeSchema", True).parquet(*files).schema, files)]
     except Py4JJavaError as error:
         if len(files) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
             raise
     half = len(files) // 2
-    return _mergeable(spark, files[:half]) + _mergeable(spark, files[half:])
+    return _schemas(spark, files[:half]) + _schemas(spark, files[half:])
+
+
+def _mergeable(spark: SparkSession, files: list[str]) -> list[DataFrame]:
+    """Read ``files`` as few tables, each of all files whose columns have the same types."""
+    groups: list[tuple[dict[str, T.StructField], list[str]]] = []
+    for schema, names in _schemas(spark, files):
+        fields = {f.name: f for f in schema.fields}
+        for known, held in groups:
+            if all(known[c].dataType == f.dataType for c, f in fields.items() if c in known):
+                known.update({c: f for c, f in fields.items() if c not in known})
+                held += names
+                break
+        else:
+            groups.append((fields, list(names)))
+    return [spark.read.schema(T.StructType(list(fields.values()))).parquet(*names) for fields, names in groups]
 
 
 def _seconds_to_text(seconds: Column) -> Column:

@@ -7,7 +7,7 @@ from rookery import schemas, tables
 from rookery.plans import explore, modeling, monthly, repair, retraining, scoring, warehouse
 from rookery.session import work_folder
 from rookery.sources import snapshot
-from rookery.sources.staged import read_chunks
+from rookery.sources.staged import _files, _mergeable, read_chunks
 
 GAME = "game_id long, result string, white_elo long, black_elo long, time_control string"
 PLY = "game_id long, ply int, color string, san string, clock_seconds double"
@@ -71,6 +71,17 @@ def test_chunks_of_three_versions_read_as_one_table(spark):
     assert rows == {(1, 5, "e4", "0:01:00"), (2, 1, "d4", "1:02:05"), (2, 2, "d5", None), (3, 1, "c4", None)}
 
 
+def test_alternating_chunk_versions_are_few_tables(spark):
+    # Made-up chunks whose clock is text in one and seconds in the next.
+    root = work_folder(spark, "test")
+    for i in range(8):
+        kind = "string" if i % 2 else "double"
+        spark.createDataFrame([(i, 1, "White", "e4", "0:00:09" if i % 2 else 9.0)], f"game_id long, move_number long, color string, san string, clock {kind}") \
+            .coalesce(1).write.parquet(f"{root}/{i}")
+    assert len(_mergeable(spark, _files(spark, root))) == 2
+    assert {(r.game_id, r.clock) for r in read_chunks(spark, root, schemas.MOVES).collect()} == {(i, "0:00:09") for i in range(8)}
+
+
 def test_snapshots_of_one_minute_get_names_of_their_own(spark):
     root = work_folder(spark, "test")
     with pytest.raises(FileNotFoundError):

@@ -4,7 +4,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from rookery import tables
+from rookery.plans import ingest
 from rookery.sources import pgn
 
 # A made-up three-game dump: a normal game, a game with a malformed tag and no
@@ -127,7 +130,6 @@ def test_mainline_ignores_an_unmatched_bracket(spark):
 
 
 def test_stage_resume_equals_single_run(spark, data_root, tmp_path):
-    from rookery.plans import ingest
     lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "pgn_lines.parquet"))
     one = str(tmp_path / "one")
     two = str(tmp_path / "two")
@@ -143,3 +145,45 @@ def test_stage_resume_equals_single_run(spark, data_root, tmp_path):
         assert a.exceptAll(b).count() == 0
     games, moves = ingest.read_staged_output(spark, one)
     assert games.count() == first["games"] and moves.count() == first["moves"]
+
+
+def test_an_interrupted_write_is_never_read(spark, data_root, tmp_path, monkeypatch):
+    lines = tables.pgn_lines(spark, f"{data_root}/sf0.001")
+    whole, broken = str(tmp_path / "whole"), str(tmp_path / "broken")
+    ingest.stage_pgn(spark, lines, whole, units=3)
+    ingest.stage_pgn(spark, lines, broken, units=3, max_units=1)
+    before = ingest.read_staged_output(spark, broken)[0].count()
+    moves = pgn.moves_from_records
+    # The games are written and some moves too, then a task fails.
+    monkeypatch.setattr(pgn, "moves_from_records", lambda r: moves(r).withColumn(
+        "san", F.when(F.col("game_id") % 50 == 49, F.raise_error(F.lit("lost"))).otherwise(F.col("san"))))
+    with pytest.raises(Exception, match="lost"):
+        ingest.stage_pgn(spark, lines, broken, units=3)
+    assert 0 < ingest.read_staged_output(spark, broken)[0].count() == before
+    monkeypatch.setattr(pgn, "moves_from_records", moves)
+    # The rest needs only the files that have no commit yet.
+    read = []
+    prepare = pgn.prepare_lines
+    monkeypatch.setattr(pgn, "prepare_lines", lambda rows, size: read.append(rows.select("source_file").distinct().count()) or prepare(rows, size))
+    done = ingest.stage_pgn(spark, lines, broken, units=3)
+    assert done["units_done"] == done["units"] and read[0] < lines.select("source_file").distinct().count()
+    for a, b in zip(ingest.read_staged_output(spark, whole), ingest.read_staged_output(spark, broken)):
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_line_numbers_follow_blocks(spark, tmp_path):
+    # Files of many short lines, cut into blocks that several tasks read.
+    texts = {f"{n}.pgn": [f"{n} {i}" for i in range(n)] for n in (3000, 700, 20)}
+    for name, rows in texts.items():
+        (tmp_path / name).write_text("\n".join(rows) + "\n")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        rows = pgn.read_pgn_text(spark, str(tmp_path)).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    for name, want in texts.items():
+        own = sorted((r.line_no, r.line) for r in rows if r.source_file.endswith(f"/{name}"))
+        assert [line for _, line in own] == want and len({n for n, _ in own}) == len(want)
