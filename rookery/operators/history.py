@@ -142,7 +142,8 @@ def history(df: DataFrame, order: list[str], chunks: int = 64, span: int = FORM_
     costs one shuffle of the distinct rows plus a small per-chunk table.
     """
     cols = df.columns
-    base = with_chunk(df, order[0], chunks).groupBy(*cols, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
+    # As an aggregate the chunk is a value of its own, which the optimizer doesn't derive from the time again.
+    base = with_chunk(df, order[0], chunks).groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"), F.max("_chunk").alias("_chunk"))
     for side in SIDES:
         base = base.withColumn(f"{side}_points", points(F.col("target"), side))
     for side in SIDES:
@@ -165,7 +166,8 @@ def rating_trend(games: DataFrame, chunks: int = 64) -> DataFrame:
         F.struct(F.lit("white").alias("side"), F.col("white").alias("player"), F.col("white_elo").alias("rating")),
         F.struct(F.lit("black").alias("side"), F.col("black").alias("player"), F.col("black_elo").alias("rating"))))
     apps = games.select("game_id", sides.alias("a")).select("game_id", "a.*").filter(F.col("rating").isNotNull())
-    apps = with_chunk(apps, "game_id", chunks).groupBy("game_id", "player", "side", "rating", "_chunk").agg(F.count(F.lit(1)).alias("_c"))
+    apps = with_chunk(apps, "game_id", chunks).groupBy("game_id", "player", "side", "rating").agg(
+        F.count(F.lit(1)).alias("_c"), F.max("_chunk").alias("_chunk"))
     w = Window.partitionBy("player", "_chunk").orderBy("game_id", "side", "rating")
     local = apps.withColumn("_prev", F.lag("rating").over(w)).withColumn("_pos", F.row_number().over(w))
     last = local.groupBy("player", "_chunk").agg(F.max_by("rating", "_pos").alias("_last"))
