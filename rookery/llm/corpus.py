@@ -79,7 +79,7 @@ def map_columns(df: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]
                 for at in range(0, batch.num_rows, ROWS):
                     yield tuple(column.to_pylist() for column in batch.slice(at, ROWS).columns)
         for columns in work(parts()):
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) if not isinstance(c, pa.Array) else c
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) if not isinstance(c, pa.Array) else c.cast(f.type)
                                               for c, f in zip(columns, types)], schema=types)
 
     return df.mapInArrow(run, schema)

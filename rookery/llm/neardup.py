@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rookery.llm.corpus import documents, map_columns, settle
 from rookery.llm.linkage import components
-from rookery.llm.shingles import mix, shingle_hashes, split_words, word_hashes
+from rookery.llm.shingles import mix, shingle_hashes, word_hashes
 
 #: At a similarity of 0.8 a pair shares no bucket with a probability of 6e-5, at 0.85 of 3e-7.
 BANDS, BINS = 32, 6
@@ -37,7 +37,7 @@ def _preferences(bins: int) -> np.ndarray:
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """The distinct shingles of a text as sorted hashes."""
-    return np.unique(shingle_hashes(word_hashes(split_words(text)), size))
+    return np.unique(shingle_hashes(word_hashes(text), size))
 
 
 def signature(hashes: np.ndarray, bins: int) -> np.ndarray:
@@ -162,11 +162,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 def keep_one(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (documents) without those that are near-duplicates of one with a smaller id.
 
-    Rows with a null id stay.
+    Of rows with the same id and text one stays, also where that id is null.  Other rows with a null id
+    stay, and so do null and empty texts.
     """
     groups = near_duplicates(docs.select("doc_id", "text"))
     copies = groups.where("id <> component_id").select("id").distinct()
-    return docs.join(copies, docs["doc_id"] == copies["id"], "left_anti")
+    kept = docs.join(copies, docs["doc_id"] == copies["id"], "left_anti")
+    # Few ids repeat, so only their rows are shuffled with their texts.
+    again = groups.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    same = docs["doc_id"].eqNullSafe(again["id"])
+    return kept.join(again, same, "left_anti").unionAll(kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

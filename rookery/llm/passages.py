@@ -20,11 +20,12 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookery.llm.corpus import WorkTables, annotate, documents, map_columns, settle, unused, work_tables
-from rookery.llm.shingles import mix, shingle_hashes, split_words, word_hashes
+from rookery.llm.shingles import mix, shingle_hashes, word_hashes
 
 SHINGLE = 5
 #: Shortest passage, in words.
@@ -37,61 +38,68 @@ SHARED = 8 / 9
 
 #: Shingles of a block; what is compared of a source are whole blocks.
 BLOCK = 64
+#: Shingles whose windows are found at a time.
+TOGETHER = 200_000
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def shingles(text: str | None) -> np.ndarray:
     """Shingle hashes in order; none for a text shorter than one shingle."""
-    words = word_hashes(split_words(text))
+    words = word_hashes(text)
     return shingle_hashes(words, SHINGLE) if len(words) >= SHINGLE else words[:0]
 
 
-def repeats(hashes: np.ndarray) -> np.ndarray:
-    """Which hashes occur more than once."""
-    _, back, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    return counts[back] > 1
+def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, shortest: int) -> tuple[np.ndarray, ...]:
+    """(lowest, start, end) of all Cartesian tree nodes that span ``shortest`` hashes or more, a tree for each range.
 
-
-def compact_windows(hashes: np.ndarray, shortest: int, repeated: np.ndarray) -> list[tuple[int, int, int]]:
-    """(lowest, start, end) of all Cartesian tree nodes that span ``shortest`` hashes or more.
-
-    Of equal lowest hashes (``repeated`` ones) the middle one splits a range, so repetitive texts have flat trees too.
+    The ranges come in order and don't overlap; all trees grow by one level at a time.  Of equal
+    lowest hashes the middle one splits a range, so repetitive texts have flat trees too.
     """
-    found, open_ = [], [(0, len(hashes))]
-    while open_:
-        start, end = open_.pop()
-        if end - start < shortest:
-            continue
-        part = hashes[start:end]
-        at = start + int(part.argmin())
-        if repeated[at]:
-            ties = np.flatnonzero(part == hashes[at])
-            at = start + int(ties[len(ties) // 2])
-        found.append((at, start, end))
-        open_ += [(start, at), (at + 1, end)]
-    return found
+    hashes = np.append(hashes, np.uint64(0))  # ranges may end at the last hash
+    found = [(starts[:0],) * 3]
+    while True:
+        wide = ends - starts >= shortest
+        starts, ends = starts[wide], ends[wide]
+        if not len(starts):
+            return tuple(np.concatenate(column) for column in zip(*found))
+        edges = np.stack([starts, ends], axis=1).ravel()  # ranges and the gaps behind them
+        lowest = np.minimum.reduceat(hashes, edges)
+        hits = np.flatnonzero(hashes[edges[0]:] == np.repeat(lowest, np.diff(edges, append=len(hashes)))) + edges[0]
+        at = hits[(np.searchsorted(hits, starts) + np.searchsorted(hits, ends)) // 2]
+        found.append((at, starts, ends))
+        starts, ends = np.stack([starts, at + 1], axis=1).ravel(), np.stack([at, ends], axis=1).ravel()
 
 
 def windows(docs: DataFrame) -> DataFrame:
     """Windows of (id, text) rows: (signature, id, at, start, end) in shingle positions."""
-    def run(parts):
+    def several(parts):
+        """Texts whose shingles together are not many more than ``TOGETHER``."""
         for keys, texts in parts:
-            ids, rows, signatures = [], [], []
+            ids, rows, size = [], [], 0
             for key, text in zip(keys, texts):
                 plain = shingles(text)
-                if len(plain) <= PASSAGE - SHINGLE:
-                    continue
-                repeated = repeats(plain)  # for all hash functions, as they map one to one
-                for h in range(HASHES):
-                    hashes = mix(plain + np.uint64(h + 1))
-                    found = np.array(compact_windows(hashes, PASSAGE - SHINGLE + 1, repeated), np.int32)
-                    ids += [key] * len(found)
-                    rows.append(found)
-                    signatures.append(hashes[found[:, 0]])
+                if len(plain) > PASSAGE - SHINGLE:
+                    ids.append(key)
+                    rows.append(plain)
+                    size += len(plain)
+                if size > TOGETHER:
+                    yield ids, rows
+                    ids, rows, size = [], [], 0
             if rows:
-                at = np.concatenate(rows)
-                yield np.concatenate(signatures).view(np.int64), ids, at[:, 0], at[:, 1], at[:, 2]
+                yield ids, rows
+
+    def run(parts):
+        for ids, rows in several(parts):
+            plain, ids = np.concatenate(rows), pa.array(ids)
+            ends = np.cumsum([len(row) for row in rows])
+            starts = np.append(0, ends[:-1])
+            for h in range(HASHES):
+                hashes = mix(plain + np.uint64(h + 1))
+                at, start, end = compact_windows(hashes, starts, ends, PASSAGE - SHINGLE + 1)
+                text = np.searchsorted(ends, at, side="right")
+                yield (hashes[at].view(np.int64), ids.take(pa.array(text)),
+                       *((place - starts[text]).astype(np.int32) for place in (at, start, end)))
 
     return map_columns(docs, run, f"signature bigint, id {docs.schema[0].dataType.simpleString()}, at int, start int, end int")
 

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+
 from rookery.llm.neardup import keep_one, near_duplicates, parity_sketch, shingle_set
-from rookery.llm.passages import compact_windows, remove_passages, repeated_passages, repeats, shingles
+from rookery.llm.passages import compact_windows, remove_passages, repeated_passages, shingles
+from rookery.llm.shingles import word_hashes
 
 
 def prose(pick, n):
@@ -42,10 +45,12 @@ def test_groups_equal_brute_force(make_docs):
 
 
 def test_one_of_each_group_stays(make_docs):
-    docs = make_docs([(3, "a b c d e f g"), (1, "A b c d e f g"), (2, None), (None, "x"), (4, "other words"), (4, "other words")])
+    docs = make_docs([(3, "a b c d e f g"), (1, "A b c d e f g"), (2, None), (None, "x"), (None, "x"), (None, None),
+                      (4, "other words"), (4, "other words"), (4, "another text")])
     kept = keep_one(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 2, 4, 4]
+    rows = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
+    assert rows == [(0, ""), (0, "x"), (1, "A b c d e f g"), (2, ""), (4, "another text"), (4, "other words")]
     assert keep_one(docs.limit(0)).count() == 0
 
 
@@ -60,11 +65,26 @@ def test_sketch_never_overstates_a_difference():
 
 def test_windows_cover_all_long_subsequences():
     hashes = shingles(" ".join(prose(random.Random(9), 120) + ["again"] * 40))
-    found = compact_windows(hashes, 10, repeats(hashes))
-    for start in range(0, len(hashes) - 10, 3):
-        for end in range(start + 10, len(hashes) + 1, 7):
-            low = hashes[start:end].min()
-            assert any(a <= start and end <= b and start <= at < end and hashes[at] == low for at, a, b in found)
+    ranges = np.array([[0, 90], [90, 100], [100, len(hashes)]])
+    found = list(zip(*compact_windows(hashes, *ranges.T, 10)))
+    for first, last in ranges:
+        for start in range(first, last - 9, 3):
+            for end in range(start + 10, last + 1, 7):
+                low = hashes[start:end].min()
+                assert any(first <= a <= start and end <= b <= last and start <= at < end and hashes[at] == low for at, a, b in found)
+
+
+def test_equal_words_have_equal_hashes():
+    pick = random.Random(12)
+    edge = "x" * 65_530  # words across the borders of blocks
+    texts = ["", " ", "A b\ta \n B\x0bc\x1cd  ", "\u00c4 \u00e4 a\u00a0b", edge + " abcdefghij " + edge * 3 + " tail", "".join(pick.choice("aAbB \n") for _ in range(200_000))]
+    word_of, hash_of = {}, {}
+    for text in texts:
+        words = text.encode().lower().split()
+        hashes = word_hashes(text).tolist()
+        assert len(words) == len(hashes)
+        for word, value in zip(words, hashes):
+            assert hash_of.setdefault(word, value) == value and word_of.setdefault(value, word) == word
 
 
 def test_repeated_passages_are_cut(make_docs):
