@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rookery.llm import bpe, extraction, neardup, neighbours, packing, passages, pivots, quality, sharding
 from rookery.llm.passages import PASSAGE
+from rookery.llm.vocabulary import SPLIT, read_ranks, tokenizer_path
 from rookery.tables import read_table
 
 
@@ -51,8 +52,16 @@ def test_packed_pieces_hold_each_token_once(spark, odd_dir, texts):
 
 
 def test_encoded_documents_equal_the_library(spark, odd_dir, texts):
-    rows = Counter((r.doc_id, r.n_tokens > 0, r.decoded_sha256) for r in bpe.encode_documents(spark, odd_dir).collect())
-    assert rows == Counter((i, bool(t), hashlib.sha256(t.encode()).hexdigest()) for i, t in texts)
+    import tiktoken
+    ranks = read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    model = tiktoken.Encoding("check", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    wanted = Counter()
+    for i, t in texts:
+        ids = model.encode_ordinary(t)
+        wanted[i, len(ids), digest(",".join(map(str, ids))), digest(t)] += 1
+    rows = bpe.encode_documents(spark, odd_dir).collect()
+    assert Counter((r.doc_id, r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in rows) == wanted
 
 
 def test_quality_is_scored_for_every_row(spark, odd_dir, texts):
