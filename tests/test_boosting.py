@@ -130,3 +130,24 @@ def test_refresh_keeps_every_model_exact(spark, rows, monkeypatch, many_partitio
     alone = bst.fit_many(train, [bst.TrainSpec(long_)], NAMES, id_cols=["game_id"])[0]
     x = np.array([r.features for r in rows.collect()], dtype=float)
     np.testing.assert_allclose(together[1].margins(x), alone.margins(x), atol=1e-9)
+
+
+def test_rows_are_counted_once_for_two_siblings():
+    # Below the root only the lighter child of each split is counted, and its sibling follows from their parent.
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(2000, 3))
+    y = (x[:, 0] + x[:, 1] > 0).astype(np.int64)
+    cuts = [np.quantile(c, np.arange(1, 16) / 16) for c in x.T]
+    bins = bst.bin_values(x, cuts, 17).T.astype(np.uint8)
+    trainer = bst.Trainer([bst.TrainSpec(bst.BoostParams(n_estimators=1, max_depth=4))], cuts, 18, 2.0 ** -40, NAMES, [])
+    (job,) = trainer.begin_round(0)
+    rows = bst.gradients(job, 2.0 ** -40, bins, np.full((3, 2000), 0.5), y, np.ones(2000), np.arange(2000))
+    while (request := trainer.request()) is not None:
+        sums = bst.node_histograms(request[0], 18, *rows)
+        counted = sums[0][1, :, 0].sum()
+        assert counted <= rows[2][0].sum() / (2 if trainer.level else 1)
+        trainer.apply([sums])
+    tree, (steps, *_) = trainer.trees[0][0], trainer.end_round()[0]
+    leaf = bst.walk(steps[0], 4, bins)
+    for node in np.unique(leaf):
+        assert tree.cover[node] == rows[2][0][leaf == node].sum()
