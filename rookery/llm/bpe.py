@@ -11,11 +11,14 @@ import heapq
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm.corpus import documents, map_columns
+from rookery.llm.corpus import ROWS, documents, map_columns
 from rookery.llm.vocabulary import SPLIT, ChunkEncoder, read_ranks, tokenizer_path
+from rookery.session import ship_package
 
 NEVER = np.int32(2**31 - 1)
 #: A merge in a matrix moves the rest of its row; longer words are merged by a heap, with the same result.
@@ -75,7 +78,7 @@ class WordEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.pairs = PairTable(ranks)
-        self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.first = np.array([ranks[bytes([b])] for b in range(256)], "<i4")
 
     def __call__(self, words: list[bytes]) -> list[np.ndarray]:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -106,8 +109,12 @@ class WordEncoder:
                 lowest = np.full(len(ids), NEVER)
             done = lowest == NEVER
             if done.any():
-                for row, found in zip(rows[done], ids[done]):
-                    out[row] = found[found >= 0]
+                found = ids[done]
+                used = found >= 0
+                found, end = found[used], 0
+                for row, size in zip(rows[done].tolist(), used.sum(axis=1).tolist()):
+                    out[row] = found[end:end + size]
+                    end += size
                 ids, ranks, rows = ids[~done], ranks[~done], rows[~done]
                 if not len(ids):
                     return
@@ -145,7 +152,7 @@ class WordEncoder:
                     now[a] = rank(a, after[a]) if after[a] >= 0 else None
                     if now[a] is not None:
                         heapq.heappush(heap, (now[a], a))
-        return np.array([i for i in ids if i >= 0])
+        return np.array([i for i in ids if i >= 0], "<i4")
 
 
 @cache
@@ -156,25 +163,34 @@ def _encoder(path: str) -> ChunkEncoder:
     def encode(chunks: list[str]) -> list[bytes]:
         parts = [split.findall(c) for c in chunks]
         distinct = list(set().union(*parts))
-        ids = {w: i.astype("<u4").tobytes() for w, i in zip(distinct, words([w.encode() for w in distinct]))}
-        return [b"".join(map(ids.__getitem__, p)) for p in parts]
+        ids = {w: i.tobytes() for w, i in zip(distinct, words([w.encode() for w in distinct]))}
+        return [ids[p[0]] if len(p) == 1 else b"".join(map(ids.__getitem__, p)) for p in parts]
 
     return ChunkEncoder(encode)
 
 
 @cache
-def _tokens(path: str) -> list[bytes]:
+def _tokens(path: str) -> pa.Array:
+    """The bytes of every token, by rank."""
     ranks = read_ranks(path)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return tokens
+    return pa.array(tokens, pa.large_binary())
+
+
+def join_tokens(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The joined bytes of each list of ids; empty for null."""
+    found = tokens.take(ids.flatten())
+    ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()])
+    # The tokens' bytes lie one after the other, so a list's text reaches from its first token to its last.
+    starts = np.frombuffer(found.buffers()[1], np.int64)[found.offset:][ends] if len(found) else ends
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(starts.tobytes()), found.buffers()[2] or pa.py_buffer(b"")])
 
 
 def encode_texts(df: DataFrame, ranks: str) -> DataFrame:
     """Encode (id, text) rows: (id, ids array<int>).  Null and empty texts have no ids; all rows are kept."""
     def run(parts):
-        import pyarrow as pa
         for keys, texts in parts:
             ids = _encoder(ranks)(texts)
             ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
@@ -186,13 +202,20 @@ def encode_texts(df: DataFrame, ranks: str) -> DataFrame:
 
 def decode_ids(df: DataFrame, ranks: str) -> DataFrame:
     """Decode (id, ids) rows to their bytes, keeping the ids: (id, ids, decoded binary)."""
-    def run(parts):
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+    ship_package(df.sparkSession)
+    schema = f"id {df.schema[0].dataType.simpleString()}, ids array<int>, decoded binary"
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches):
         tokens = _tokens(ranks)
-        for keys, ids in parts:
-            yield keys, ids, [b"".join(map(tokens.__getitem__, i or ())) for i in ids]
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                keys, ids = batch.slice(at, ROWS).columns
+                yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip((keys, ids, join_tokens(ids, tokens)), types)], schema=types)
 
-    key = df.schema[0].dataType.simpleString()
-    return map_columns(df.select(*df.columns[:2]), run, f"id {key}, ids array<int>, decoded binary")
+    return df.select(*df.columns[:2]).mapInArrow(run, schema)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rookery.llm import bpe, packing
@@ -62,3 +63,10 @@ def test_packing_loses_no_token(make_docs, partitions):
 
 def test_packing_an_empty_table(make_docs):
     assert packing.pack_pieces(make_docs({})).count() == 0
+
+
+def test_tokens_are_joined_by_list():
+    ids = pa.array([[9], [2, 0, 1], None, [], [1, 1]], pa.list_(pa.int32())).slice(1)
+    tokens = pa.array([b"a", b"\xff", b"cd"], pa.large_binary())
+    assert bpe.join_tokens(ids, tokens).to_pylist() == [b"cda\xff", b"", b"", b"\xff\xff"]
+    assert bpe.join_tokens(ids.slice(1, 2), tokens).to_pylist() == [b"", b""]
