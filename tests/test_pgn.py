@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookery import tables
+from rookery.functions.text import collapse_ws
 from rookery.plans import ingest
 from rookery.sources import pgn
 
@@ -187,3 +188,19 @@ def test_line_numbers_follow_blocks(spark, tmp_path):
     for name, want in texts.items():
         own = sorted((r.line_no, r.line) for r in rows if r.source_file.endswith(f"/{name}"))
         assert [line for _, line in own] == want and len({n for n, _ in own}) == len(want)
+
+
+def test_lines_are_stripped_without_a_search_through_each(spark, capsys):
+    # Made-up lines with every kind of white space that str.strip() and str.split() know, alone and in runs.
+    spaces = [chr(c) for c in range(0x110000) if chr(c).isspace()]
+    texts = [f"{s}a{s}b {s}c  d e{s}{s}" for s in spaces] + ["", " ", "".join(spaces), "1. e4 1-0  ", " [a]"]
+    df = spark.createDataFrame([("a.pgn", i, t) for i, t in enumerate(texts)], "source_file string, line_no long, line string")
+    prepared = pgn.prepare_lines(df)
+    rows = prepared.select("line_no", "text", "closes", collapse_ws(F.col("text")).alias("flat")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert (r.text, r.flat) == (texts[r.line_no].strip(), " ".join(texts[r.line_no].split()))
+        assert r.closes == r.text.endswith("1-0")
+    prepared.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "regexp" not in plan and "RLIKE" not in plan
