@@ -68,6 +68,13 @@ def test_model_is_the_same_however_rows_are_spread(spark, rows, monkeypatch):
         assert same(alone, fit(10))
 
 
+def test_partitions_keep_all_cores_equally_busy():
+    assert [bst.partition_count(n, 12) for n in (0, 250_000, 250_001, 515_000, 3_000_000)] == [1, 1, 6, 11, 12]
+    # 13 partitions would leave 11 of 12 cores idle while the last one is counted.
+    assert bst.partition_count(3_090_000, 12) == 24
+    assert bst.partition_count(900_000, 2) == 4
+
+
 def test_cuts_are_quantiles_of_all_rows(spark):
     values = np.concatenate([np.arange(-500, 500) * 3.0, np.zeros(500), [np.nan] * 50, [1e300]])
     df = spark.createDataFrame([([float(v), 7.0],) for v in values], "features array<double>")
