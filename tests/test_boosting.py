@@ -68,6 +68,33 @@ def test_model_is_the_same_however_rows_are_spread(spark, rows, monkeypatch):
         assert same(alone, fit(10))
 
 
+def test_tasks_grow_all_levels_without_a_job_for_each(spark, rows, many_partitions):
+    train = rows.filter("split = 'train'")
+
+    def jobs(rounds):
+        group = f"fit-{rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        model = bst.fit(train, PARAMS.with_(n_estimators=rounds), NAMES, id_cols=["game_id"])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(model.trees) == rounds
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(12) == jobs(2)
+
+
+@pytest.mark.parametrize("limit", ["HELD_ROWS", "local_path", "tasks_at_once"])
+def test_model_is_the_same_when_each_level_is_a_job(spark, rows, monkeypatch, many_partitions, limit):
+    # Tasks that can't hold their rows, open shared files or run at the same time leave adding up to Spark jobs.
+    train = rows.filter("split = 'train'")
+    specs = [bst.TrainSpec(PARAMS), bst.TrainSpec(PARAMS.with_(n_estimators=4, max_depth=2), [0, 2])]
+    together = bst.fit_many(train, specs, NAMES, id_cols=["game_id"])
+    monkeypatch.setattr(bst, "REFRESH_ROUNDS", 5)
+    monkeypatch.setattr(bst, "sum_over_tasks", None)
+    monkeypatch.setattr(bst, limit, 0 if limit == "HELD_ROWS" else lambda *_: 0)
+    for one, other in zip(together, bst.fit_many(train, specs, NAMES, id_cols=["game_id"])):
+        assert same(one, other)
+
+
 def test_partitions_keep_all_cores_equally_busy():
     assert [bst.partition_count(n, 12) for n in (0, 250_000, 250_001, 515_000, 3_000_000)] == [1, 1, 6, 11, 12]
     # 13 partitions would leave 11 of 12 cores idle while the last one is counted.
