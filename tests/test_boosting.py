@@ -82,6 +82,15 @@ def test_tasks_grow_all_levels_without_a_job_for_each(spark, rows, many_partitio
     assert jobs(12) == jobs(2)
 
 
+def test_models_that_do_not_fit_in_memory_together_take_turns(spark, rows, monkeypatch, many_partitions):
+    train = rows.filter("split = 'train'")
+    specs = [bst.TrainSpec(PARAMS.with_(n_estimators=3, max_depth=d)) for d in (2, 3, 4)]
+    together = bst.fit_many(train, specs, NAMES, id_cols=["game_id"])
+    monkeypatch.setattr(bst, "HELD_ROWS", -(-700 // min(8, bst.tasks_at_once(spark))))
+    turns = bst.fit_many(train, specs, NAMES, id_cols=["game_id"])
+    assert [m.params.max_depth for m in turns] == [2, 3, 4] and all(map(same, together, turns))
+
+
 @pytest.mark.parametrize("limit", ["HELD_ROWS", "local_path", "tasks_at_once"])
 def test_model_is_the_same_when_each_level_is_a_job(spark, rows, monkeypatch, many_partitions, limit):
     # Tasks that can't hold their rows, open shared files or run at the same time leave adding up to Spark jobs.

@@ -27,6 +27,21 @@ def test_search_reports_every_trial(spark, data_root):
     assert min(r.valid_log_loss for r in rows) == next(r.valid_log_loss for r in rows if r.best)
 
 
+def test_search_trials_learn_from_all_rows(spark, data_root, monkeypatch):
+    small = os.path.join(data_root, "sf0.001")
+    draws = modeling.search_space(2)
+    monkeypatch.setattr(modeling, "search_space", lambda: [d | {"n_estimators": 2, "subsample": 1.0} for d in draws])
+    monkeypatch.setattr(modeling, "_MODELS", {})
+    monkeypatch.setattr(bst, "MAX_ROWS", 20)
+    monkeypatch.setattr(bst.fit_each, "__defaults__", (*bst.fit_each.__defaults__[:-1], 20))
+    assert len(modeling.tune_classifier(spark, small).collect()) == 2
+    n = modeling.validation_rows(spark, small).filter("split = 'fit'").count()
+    assert n > 20
+    for model in modeling._MODELS.values():
+        # Every row starts with a hessian of 2 * 1/3 * 2/3.
+        assert model.trees[0][0].cover[0] == pytest.approx(n * 4 / 9)
+
+
 @pytest.mark.parametrize("parts", [1, 10])
 def test_models_ignore_partitioning(spark, parts):
     rows = spark.range(400).select(
